@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from questline.functions.time import as_date
 from questline.operators import analytics, gold, quality
 from questline.plans.platform import DEFAULT_AS_OF, Platform
-from questline.session import fresh_folder
+from questline.session import checkpoint_root, fresh_folder
 from questline.sources.lake import WriteReport, merge_table, overwrite_table, read_or_none
 from questline.sources.runlog import RunLog
 
@@ -83,6 +83,7 @@ def promote(
     run_id = log.start(PROMOTION_COMPONENT)
     report = PromotionReport(day=day)
     try:
+        checkpoint_root(spark)
         players = platform.daily_players
         viewers = platform.daily_viewers
         snapshots = platform.price_snapshots
@@ -91,10 +92,12 @@ def promote(
             players = players.filter(F.col("day") == d)
             viewers = viewers.filter(F.col("day") == d)
             snapshots = snapshots.filter(F.to_date("collected_at") == d)
-            source = platform.stored.filter((F.col("target") == "player_count_events") & (F.to_date("collected_at") == d))
-        else:
-            source = platform.stored.filter(F.col("target") == "player_count_events")
-        report.events = source.count()
+        # The daily aggregates are small (titles x days): materialise them once
+        # so the merge, its counts and the checks do not recompute Silver.
+        players = players.checkpoint(eager=True)
+        viewers = viewers.checkpoint(eager=True)
+        snapshots = snapshots.checkpoint(eager=True)
+        report.events = players.agg(F.coalesce(F.sum("samples"), F.lit(0))).first()[0]
         if report.events == 0:
             raise GateError(f"no player events for {day or 'any day'}: nothing promoted")
 
