@@ -4,8 +4,8 @@ Six declarative rules with strict thresholds; a missing value fires. An
 incident opens on a firing evaluation with none open for its rule, keeps its
 first value, stays open while evaluations keep firing and closes at the first
 healthy one; a relapse is a new incident. In batch form the incidents are the
-islands of consecutive firing evaluations per rule, found with ``lag`` and a
-running count of openings (one sort per rule's readings).
+islands of consecutive firing evaluations per rule, found with a two-level
+scan over time buckets (see ``last_healthy_before``).
 """
 
 from __future__ import annotations
@@ -69,24 +69,53 @@ def incident_id(regle: Column, opened: Column) -> Column:
     return F.xxhash64(regle, opened)
 
 
-def evaluate_alerts(spark: SparkSession, evaluations: DataFrame) -> DataFrame:
-    """Incidents from evaluations ordered by ``(mesure_le, reading_id)`` within each rule."""
-    w = Window.partitionBy("regle").orderBy("mesure_le", "reading_id")
-    prev = F.lag("fires").over(w)
-    marked = evaluations.withColumn("_prev", prev).withColumn(
-        "_opens", F.col("fires") & ~F.coalesce(F.col("_prev"), F.lit(False))
-    ).withColumn(
-        "_closes", ~F.col("fires") & F.coalesce(F.col("_prev"), F.lit(False))
-    ).withColumn(
-        "_n", F.sum(F.col("_opens").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def last_healthy_before(evaluations: DataFrame, bucket: str = "day") -> DataFrame:
+    """Add ``_lhb``: the key ``(mesure_le, reading_id)`` of the rule's latest healthy evaluation strictly before each row.
+
+    A two-level scan, so no rule is ever sorted in a single task: rows are
+    scanned within ``(regle, time bucket)`` in parallel, and a small table of
+    per-bucket last healthy keys (rules x buckets rows) carries the value
+    across bucket boundaries.
+    """
+    key = F.struct("mesure_le", "reading_id")
+    healthy_key = F.when(~F.col("fires"), key)
+    b = F.to_date("mesure_le") if bucket == "day" else F.date_trunc(bucket, "mesure_le")
+    rows = evaluations.withColumn("_b", b)
+    within = Window.partitionBy("regle", "_b").orderBy("mesure_le", "reading_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_local", F.max(healthy_key).over(within))
+    buckets = rows.groupBy("regle", "_b").agg(F.max(healthy_key).alias("_last"))
+    before = Window.partitionBy("regle").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = buckets.withColumn("_carry", F.max("_last").over(before)).select("regle", "_b", "_carry")
+    return rows.join(carry, ["regle", "_b"]).withColumn("_lhb", F.coalesce("_local", "_carry")).drop("_b", "_local", "_carry")
+
+
+def evaluate_alerts(spark: SparkSession, evaluations: DataFrame, bucket: str = "day") -> DataFrame:
+    """Incidents from evaluations ordered by ``(mesure_le, reading_id)`` within each rule.
+
+    Firing evaluations that share their latest preceding healthy evaluation
+    form one incident: it opens at the earliest of them (keeping its value)
+    and closes at the next healthy evaluation, which is the healthy row whose
+    own latest preceding healthy evaluation is that same one.
+    """
+    rows = last_healthy_before(evaluations, bucket)
+    key = F.struct("mesure_le", "reading_id")
+    opens = rows.filter("fires").groupBy("regle", "_lhb").agg(
+        F.min_by(F.struct("severite", "valeur", "seuil", "mesure_le"), key).alias("o")
     )
-    opens = marked.filter("_opens").select(
-        "regle", "_n", "severite", "valeur", "seuil", F.col("mesure_le").alias("declenchee_le")
+    closes = rows.filter(~F.col("fires")).select(
+        F.col("regle").alias("_cr"), F.col("_lhb").alias("_clhb"), F.col("mesure_le").alias("resolue_le")
     )
-    closes = marked.filter("_closes").select("regle", "_n", F.col("mesure_le").alias("resolue_le"))
-    inc = opens.join(closes, ["regle", "_n"], "left").join(
-        rules_table(spark).select("regle", "comparaison"), "regle"
+    inc = opens.join(
+        closes, (opens["regle"] == closes["_cr"]) & opens["_lhb"].eqNullSafe(closes["_clhb"]), "left"
+    ).select(
+        "regle",
+        F.col("o.severite").alias("severite"),
+        F.col("o.valeur").alias("valeur"),
+        F.col("o.seuil").alias("seuil"),
+        F.col("o.mesure_le").alias("declenchee_le"),
+        "resolue_le",
     )
+    inc = inc.join(rules_table(spark).select("regle", "comparaison"), "regle")
     return inc.select(
         incident_id(F.col("regle"), F.col("declenchee_le")).alias("alerte_id"),
         "regle",

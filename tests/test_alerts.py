@@ -100,3 +100,31 @@ def test_stream_restart_equals_batch(spark, scratch):
     path = run_alert_stream(spark, os.path.join(src, "part1"), out)
     cols = ["regle", "severite", "valeur", "seuil", "declenchee_le", "resolue_le"]
     assert sorted(spark.read.parquet(path).select(*cols).collect()) == sorted(batch.select(*cols).collect())
+
+
+def test_bucketed_scan_equals_across_bucket_sizes(spark):
+    # readings every 7 minutes over three days, firing in runs that cross day and hour boundaries
+    rows = []
+    for i in range(600):
+        v = 95.0 if (i // 37) % 2 == 0 else 10.0
+        if i % 53 == 0:
+            v = None
+        rows.append((i, "fraicheur_frequentation", v, _t(7 * i)))
+    ev = alerts.rule_evaluations(spark, spark.createDataFrame(rows, READING_DDL))
+    cols = ["regle", "declenchee_le", "valeur", "resolue_le"]
+    by_day = sorted(alerts.evaluate_alerts(spark, ev, "day").select(*cols).collect())
+    by_hour = sorted(alerts.evaluate_alerts(spark, ev, "hour").select(*cols).collect())
+    assert by_day == by_hour
+    # brute force: walk the readings in order
+    expect, open_at = [], None
+    for i, _, v, t in rows:
+        fires = v is None or v > 90
+        if fires and open_at is None:
+            open_at = (t, v)
+        elif not fires and open_at is not None:
+            expect.append((open_at[0], open_at[1], t))
+            open_at = None
+    if open_at is not None:
+        expect.append((open_at[0], open_at[1], None))
+    naive = lambda x: x.replace(tzinfo=None) if x else None
+    assert [(r["declenchee_le"], r["valeur"], r["resolue_le"]) for r in by_day] == [(naive(a), b, naive(c)) for a, b, c in expect]
