@@ -1,5 +1,5 @@
 -- Monitoring rules and evaluations of the readings.
-WITH rules(regle, severite, comparaison, seuil) AS (
+rules(regle, severite, comparaison, seuil) AS (
     VALUES ('fraicheur_frequentation', 'critique', '>', 90.0::DOUBLE),
            ('completude_collecte', 'avertissement', '<', 100.0::DOUBLE),
            ('latence_pipeline', 'avertissement', '>', 300.0::DOUBLE),

@@ -1,5 +1,5 @@
 -- Stored Silver events: valid messages, first by (timestamp, partition, offset) per key.
-WITH parsed AS (
+parsed AS (
     SELECT topic, "partition", "offset", "timestamp", value,
            json_valid(value) AND starts_with(ltrim(value), '{') AS ok,
            CASE WHEN topic = 'steam.player_count' THEN 'player_count_events' ELSE 'viewer_count_events' END AS target,
