@@ -17,6 +17,8 @@ _EVENTS = ["_stored_events.sql"]
 _ARCHIVE = ["_archive.sql"]
 _GOLD = ["_stored_events.sql", "_archive.sql", "_gold.sql"]
 _RULES = ["_rules.sql"]
+_RUNS = ["_runs.sql"]
+_MONITOR = _GOLD + _RUNS + _RULES + ["_indicators.sql"]
 
 # Shared expressions each query needs, in order.
 _PREFIXES = {
@@ -31,6 +33,9 @@ _PREFIXES = {
     "decode_prices": _ARCHIVE,
     "decode_audience": _ARCHIVE,
     "collect_prices": _ARCHIVE,
+    "collect_player_counts": _ARCHIVE,
+    "collect_viewer_counts": _ARCHIVE,
+    "streaming_daily_player_stats": _EVENTS,
     "source_health": _ARCHIVE,
     "reject_reasons": _ARCHIVE,
     "replay_bronze": _ARCHIVE,
@@ -54,6 +59,16 @@ _PREFIXES = {
     "streaming_alert_lifecycle": _RULES,
     "open_alerts": _RULES,
     "recent_alerts": _RULES,
+    "notify_alert_changes": _RULES,
+    "incident_report": _RULES,
+    "build_panel": ["_panel.sql"],
+    "panel_profile": ["_panel.sql"],
+    "quarantine_invalid_events": _EVENTS,
+    "duplicate_counts": _EVENTS,
+    "ingestion_gate": _EVENTS + _RUNS,
+    "supervision_metrics": _MONITOR,
+    "platform_status": _MONITOR,
+    "supervision_heartbeat": _MONITOR,
 }
 
 
