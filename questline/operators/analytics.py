@@ -29,13 +29,16 @@ def rolling_average(facts: DataFrame, rows: int = ROLLING_ROWS) -> DataFrame:
     """
     w = Window.partitionBy("game_id").orderBy("day").rowsBetween(-(rows - 1), 0)
     cents = _cents(F.col("avg_player_count"))
-    return facts.withColumn("_sum", F.sum(cents).over(w)).withColumn(
-        "window_rows", F.count(F.lit(1)).over(w).cast("int")
-    ).withColumn(
-        "_n", F.count(F.col("avg_player_count")).over(w)
-    ).withColumn(
-        "rolling_avg", half_up_scaled(F.col("_sum"), F.col("_n") * F.lit(100), 2, 1, 12)
-    ).drop("_sum", "_n")
+    framed = facts.select(
+        "*",
+        F.sum(cents).over(w).alias("_sum"),
+        F.count(F.lit(1)).over(w).cast("int").alias("window_rows"),
+        F.count(F.col("avg_player_count")).over(w).alias("_n"),
+    )
+    return framed.select(
+        *[c for c in framed.columns if c not in ("_sum", "_n")],
+        half_up_scaled("_sum", "_n * 100", 2, 1, 12).alias("rolling_avg"),
+    )
 
 
 def rank_and_share(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -47,11 +50,16 @@ def rank_and_share(rows: DataFrame, by: list[str]) -> DataFrame:
     order = Window.partitionBy(*by).orderBy(F.col("avg_player_count").desc_nulls_last())
     total = Window.partitionBy(*by)
     cents = _cents(F.col("avg_player_count"))
-    return rows.withColumn("rank", F.rank().over(order).cast("int")).withColumn(
-        "_total", F.sum(cents).over(total)
-    ).withColumn(
-        "share_pct", half_up_scaled(cents, F.col("_total"), 1, 100, 5)
-    ).drop("_total")
+    ranked = rows.select(
+        "*",
+        F.rank().over(order).cast("int").alias("rank"),
+        cents.alias("_cents"),
+        F.sum(cents).over(total).alias("_total"),
+    )
+    return ranked.select(
+        *[c for c in ranked.columns if c not in ("_cents", "_total")],
+        half_up_scaled("_cents", "_total", 1, 100, 5).alias("share_pct"),
+    )
 
 
 def with_game(facts: DataFrame, dim: DataFrame) -> DataFrame:

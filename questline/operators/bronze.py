@@ -244,6 +244,6 @@ def source_health(archive: DataFrame, as_of: Column) -> DataFrame:
         "calls",
         "usable",
         (F.col("calls") - F.col("usable")).alias("rejects"),
-        half_up_ratio(F.col("usable"), F.col("calls"), 1, 5).alias("usable_pct"),
+        half_up_ratio("usable", "calls", 1, 5).alias("usable_pct"),
         "last_call",
     )

@@ -87,8 +87,8 @@ def reliability(ledger: DataFrame, as_of: Column) -> DataFrame:
         "successes",
         "failures",
         "unfinished",
-        half_up_ratio(F.col("successes"), F.col("runs"), 1, 5).alias("success_pct"),
-        half_up_scaled(F.col("_dur"), F.col("_ended") * F.lit(1_000_000), 2, 1, 14).alias("mean_duration_s"),
+        half_up_ratio("successes", "runs", 1, 5).alias("success_pct"),
+        half_up_scaled("_dur", "_ended * 1000000", 2, 1, 14).alias("mean_duration_s"),
         "last_start",
     )
 
@@ -109,8 +109,8 @@ def failed_runs(ledger: DataFrame, as_of: Column) -> DataFrame:
     return ledger.filter(_started_within(as_of, 24) & (F.col("status") == "failed"))
 
 
-def _age_minutes(last: Column, as_of: Column) -> Column:
-    return half_up_scaled(F.unix_micros(as_of) - F.unix_micros(last), F.lit(60_000_000), 1, 1, 12)
+def _age_minutes(age_micros: str) -> Column:
+    return half_up_scaled(age_micros, "60000000", 1, 1, 12)
 
 
 def feed_freshness(feed: DataFrame, name: str, as_of: Column) -> DataFrame:
@@ -120,12 +120,8 @@ def feed_freshness(feed: DataFrame, name: str, as_of: Column) -> DataFrame:
         F.max("collected_at").alias("last_sample"),
         F.count_if(F.col("collected_at") > as_of - _hours(24)).alias("events_24h"),
     )
-    return agg.select(
-        F.lit(name).alias("feed"),
-        "last_sample",
-        _age_minutes(F.col("last_sample"), as_of).alias("age_minutes"),
-        "events_24h",
-    )
+    aged = agg.select("last_sample", "events_24h", (F.unix_micros(as_of) - F.unix_micros("last_sample")).alias("_age_us"))
+    return aged.select(F.lit(name).alias("feed"), "last_sample", _age_minutes("_age_us").alias("age_minutes"), "events_24h")
 
 
 def freshness(players: DataFrame, prices: DataFrame, as_of: Column) -> DataFrame:
@@ -146,7 +142,7 @@ def completeness(mapping: DataFrame, players: DataFrame, as_of: Column) -> DataF
         "expected",
         "collected",
         (F.col("expected") - F.col("collected")).alias("missing"),
-        half_up_ratio(F.col("collected"), F.col("expected"), 1, 7).alias("completion_pct"),
+        half_up_ratio("collected", "expected", 1, 7).alias("completion_pct"),
     )
 
 

@@ -37,7 +37,7 @@ def daily_player_stats(stored: DataFrame, mapping: DataFrame) -> DataFrame:
         "steam_appid",
         "unified_name",
         "day",
-        half_up_scaled(F.col("_total"), F.col("samples"), 2, 1, 12).alias("avg_player_count"),
+        half_up_scaled("_total", "samples", 2, 1, 12).alias("avg_player_count"),
         "max_player_count",
         "min_player_count",
         "samples",
@@ -60,9 +60,9 @@ def daily_viewer_stats(stored: DataFrame, mapping: DataFrame) -> DataFrame:
         "steam_appid",
         "unified_name",
         "day",
-        half_up_scaled(F.col("_viewers"), F.col("samples"), 2, 1, 12).alias("avg_viewer_count"),
+        half_up_scaled("_viewers", "samples", 2, 1, 12).alias("avg_viewer_count"),
         "max_viewer_count",
-        half_up_scaled(F.col("_streams"), F.col("samples"), 2, 1, 12).alias("avg_stream_count"),
+        half_up_scaled("_streams", "samples", 2, 1, 12).alias("avg_stream_count"),
         "samples",
     )
 
@@ -115,7 +115,7 @@ def latency(stored: DataFrame, as_of: Column) -> DataFrame:
     )
     return agg.select(
         "samples",
-        half_up_scaled(F.col("_sum"), F.col("samples") * F.lit(1_000_000), 2, 1, 12).alias("mean_s"),
+        half_up_scaled("_sum", "samples * 1000000", 2, 1, 12).alias("mean_s"),
         _half_up_seconds(F.col("_max")).alias("max_s"),
         _half_up_seconds(F.col("_p95")).alias("p95_s"),
     )

@@ -123,6 +123,9 @@ def promote(
             gold.merge_popularity,
             partition_by="day",
             empty=spark.createDataFrame([], facts.schema),
+            # unique by construction: one daily row per app id, one app id per game id;
+            # the duplicate_grain check below verifies the written table
+            check_unique=False,
         )
         price_rows = gold.price_facts(snapshots, dim, stores).withColumn("day", F.to_date("collected_at"))
         report.prices = merge_table(
@@ -133,6 +136,8 @@ def promote(
             lambda cur, inc: gold.merge_prices(cur, inc).withColumn("day", F.to_date("collected_at")),
             partition_by="day",
             empty=spark.createDataFrame([], price_rows.schema),
+            # one snapshot per (app id, instant) and one store: unique on the fact grain
+            check_unique=False,
         )
 
         checks = quality.gold_integrity(

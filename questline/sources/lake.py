@@ -91,16 +91,19 @@ def merge_table(
     merge,
     partition_by: str | None = None,
     empty: DataFrame | None = None,
+    check_unique: bool = True,
 ) -> WriteReport:
     """Upsert ``incoming`` into the table at ``path`` with ``merge(current, incoming)``.
 
     ``merge`` returns the new rows of the touched partitions with a ``_change``
     column (``inserted`` / ``updated`` / ``kept``). Duplicate keys in
-    ``incoming`` are refused, since they would make the result depend on order.
+    ``incoming`` are refused, since they would make the result depend on order;
+    callers whose rows are unique by construction may skip that check.
     """
-    dupes = incoming.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
-    if dupes:
-        raise ValueError(f"incoming rows repeat a key of {keys}")
+    if check_unique:
+        dupes = incoming.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
+        if dupes:
+            raise ValueError(f"incoming rows repeat a key of {keys}")
     current = read_or_none(spark, path)
     if current is None:
         current = empty if empty is not None else incoming.limit(0)

@@ -193,7 +193,7 @@ def daily_stats_table(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return df.select(
         "steam_appid",
         "day",
-        half_up_mean(F.col("total"), F.col("samples"), 2, 12).alias("avg_player_count"),
+        half_up_mean("total", "samples", 2, 12).alias("avg_player_count"),
         "max_player_count",
         "min_player_count",
         "samples",
