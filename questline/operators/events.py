@@ -83,11 +83,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def validate(parsed: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL for a valid message) to parsed messages.
 
-    Membership in the id map is a join against its distinct ids; the map grows
-    with the number of titles, and Spark broadcasts it only while its
-    estimated size stays under the broadcast threshold.
+    Membership in the id map is a left join on its key (``steam_appid`` is
+    unique there, so no message is repeated); the map grows with the number of
+    titles, and Spark broadcasts it only while its estimated size stays under
+    the broadcast threshold, falling back to a sort-merge join beyond it.
     """
-    ids = mapping.select(F.col("steam_appid").alias("_known_id")).distinct()
+    ids = mapping.select(F.col("steam_appid").alias("_known_id"))
     joined = parsed.join(ids, parsed["steam_appid"] == ids["_known_id"], "left")
     is_viewer = F.col("target") == VIEWER_TARGET
     reason = (

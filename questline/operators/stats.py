@@ -21,8 +21,8 @@ def _mapping_names(mapping: DataFrame) -> DataFrame:
     return mapping.select("steam_appid", "unified_name")
 
 
-def daily_player_stats(stored: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Per title and UTC day: mean (half up, 2 dp), max, min and samples."""
+def daily_player_figures(stored: DataFrame) -> DataFrame:
+    """Per title and UTC day: mean (half up, 2 dp), max, min and samples (no name lookup)."""
     daily = (
         player_events(stored)
         .groupBy("steam_appid", F.to_date("collected_at").alias("day"))
@@ -33,9 +33,8 @@ def daily_player_stats(stored: DataFrame, mapping: DataFrame) -> DataFrame:
             F.min("count").alias("min_player_count"),
         )
     )
-    return daily.join(_mapping_names(mapping), "steam_appid").select(
+    return daily.select(
         "steam_appid",
-        "unified_name",
         "day",
         half_up_scaled("_total", "samples", 2, 1, 12).alias("avg_player_count"),
         "max_player_count",
@@ -44,8 +43,15 @@ def daily_player_stats(stored: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def daily_viewer_stats(stored: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Per title and UTC day: mean and max viewers, mean streams, samples."""
+def daily_player_stats(stored: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Daily player figures with the title's name from the id map."""
+    return daily_player_figures(stored).join(_mapping_names(mapping), "steam_appid").select(
+        "steam_appid", "unified_name", "day", "avg_player_count", "max_player_count", "min_player_count", "samples"
+    )
+
+
+def daily_viewer_figures(stored: DataFrame) -> DataFrame:
+    """Per title and UTC day: mean and max viewers, mean streams, samples (no name lookup)."""
     daily = (
         viewer_events(stored)
         .groupBy("steam_appid", F.to_date("collected_at").alias("day"))
@@ -56,9 +62,8 @@ def daily_viewer_stats(stored: DataFrame, mapping: DataFrame) -> DataFrame:
             F.max("count").alias("max_viewer_count"),
         )
     )
-    return daily.join(_mapping_names(mapping), "steam_appid").select(
+    return daily.select(
         "steam_appid",
-        "unified_name",
         "day",
         half_up_scaled("_viewers", "samples", 2, 1, 12).alias("avg_viewer_count"),
         "max_viewer_count",
@@ -67,6 +72,13 @@ def daily_viewer_stats(stored: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
+def daily_viewer_stats(stored: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Daily audience figures with the title's name from the id map."""
+    return daily_viewer_figures(stored).join(_mapping_names(mapping), "steam_appid").select(
+        "steam_appid", "unified_name", "day", "avg_viewer_count", "max_viewer_count", "avg_stream_count", "samples"
+    )
+
+
 def hourly_volume(stored: DataFrame, start: Column, end: Column) -> DataFrame:
     """Stored player events per UTC hour in ``[start, end)``; empty hours absent."""
     ev = player_events(stored).filter((F.col("collected_at") >= start) & (F.col("collected_at") < end))

@@ -84,8 +84,8 @@ def promote(
     report = PromotionReport(day=day)
     try:
         checkpoint_root(spark)
-        players = platform.daily_players
-        viewers = platform.daily_viewers
+        players = platform.player_figures
+        viewers = platform.viewer_figures
         snapshots = platform.price_snapshots
         if day is not None:
             d = as_date(day)

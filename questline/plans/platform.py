@@ -107,6 +107,15 @@ class Platform:
     def daily_viewers(self) -> DataFrame:
         return stats.daily_viewer_stats(self.stored, self.mapping)
 
+    @cached_property
+    def player_figures(self) -> DataFrame:
+        """Daily player figures of stored events (all of them are mapped titles)."""
+        return stats.daily_player_figures(self.stored)
+
+    @cached_property
+    def viewer_figures(self) -> DataFrame:
+        return stats.daily_viewer_figures(self.stored)
+
     # ------------------------------------------------------------ Gold
 
     @cached_property
@@ -119,7 +128,7 @@ class Platform:
 
     @cached_property
     def popularity(self) -> DataFrame:
-        return gold.popularity_facts(self.daily_players, self.dim, self.daily_viewers)
+        return gold.popularity_facts(self.player_figures, self.dim, self.viewer_figures)
 
     @cached_property
     def prices(self) -> DataFrame:
