@@ -171,3 +171,52 @@ def dim_games_rules() -> dict[str, Column]:
         "unified_name_not_null": F.col("unified_name").isNotNull(),
         "gold_loaded_at_not_null": F.col("gold_loaded_at").isNotNull(),
     }
+
+
+def silver_rules(table: str) -> dict[str, Column]:
+    """Write-time rules of the Silver tables (required columns and CHECK constraints)."""
+    if table == "player_count_events":
+        return {
+            "steam_appid_not_null": F.col("steam_appid").isNotNull(),
+            "collected_at_not_null": F.col("collected_at").isNotNull(),
+            "player_count_not_negative": F.col("count") >= 0,
+        }
+    if table == "viewer_count_events":
+        return {
+            "steam_appid_not_null": F.col("steam_appid").isNotNull(),
+            "twitch_game_id_not_null": F.col("twitch_game_id").isNotNull(),
+            "viewer_count_not_negative": F.col("count") >= 0,
+            "stream_count_not_negative": F.col("stream_count") >= 0,
+        }
+    if table == "price_snapshots":
+        return {
+            "steam_appid_not_null": F.col("steam_appid").isNotNull(),
+            "price_final_not_negative": F.col("price_final") >= 0,
+            "price_initial_not_negative": F.col("price_initial").isNull() | (F.col("price_initial") >= 0),
+            "discount_in_range": F.col("discount_percent").between(0, 100),
+            "currency_not_null": F.col("currency").isNotNull(),
+        }
+    if table == "reponses_brutes":
+        return {
+            "source_not_null": F.col("source").isNotNull(),
+            "identifiant_not_null": F.col("identifiant").isNotNull(),
+            "reject_has_reason": F.col("exploitable") | F.col("motif_rejet").isNotNull(),
+            "usable_has_no_reason": ~F.col("exploitable") | F.col("motif_rejet").isNull(),
+        }
+    raise KeyError(table)
+
+
+def usage_by_warehouse(metering: DataFrame) -> DataFrame:
+    """Credits (4 dp), first and last day per warehouse, largest consumer first.
+
+    ``metering`` has ``warehouse_name``, ``start_time`` and ``credits_used``.
+    """
+    return (
+        metering.groupBy("warehouse_name")
+        .agg(
+            F.round(F.sum(F.col("credits_used").cast("decimal(38,9)")), 4).cast("decimal(18,4)").alias("credits"),
+            F.min(F.to_date("start_time")).alias("first_day"),
+            F.max(F.to_date("start_time")).alias("last_day"),
+        )
+        .orderBy(F.col("credits").desc(), "warehouse_name")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questline.functions.time import as_timestamp
-from questline.operators import bronze, events, gold, stats
+from questline.operators import bronze, events, gold, quality, stats
 from questline.sources.tables import Tables
 
 # Reporting instant used when a job is given none: the end of the sampled month.
@@ -86,12 +86,14 @@ class Platform:
     @cached_property
     def price_snapshots(self) -> DataFrame:
         """The price snapshot table: rows breaking its rules are set aside."""
-        ok = (
-            F.col("discount_percent").between(0, 100)
-            & (F.col("price_final") >= 0)
-            & (F.col("price_initial").isNull() | (F.col("price_initial") >= 0))
-        )
-        return self.price_samples.filter(ok).select(*PRICE_SNAPSHOT_COLUMNS)
+        clean, _ = quality.split_valid(self.price_samples, quality.silver_rules("price_snapshots"))
+        return clean.select(*PRICE_SNAPSHOT_COLUMNS)
+
+    @cached_property
+    def price_rejects(self) -> DataFrame:
+        """Decoded price rows the snapshot table refuses, with the broken rules."""
+        _, refused = quality.split_valid(self.price_samples, quality.silver_rules("price_snapshots"))
+        return refused.select(*PRICE_SNAPSHOT_COLUMNS, F.col("_failed").alias("failed_rules"))
 
     # ------------------------------------------------------------ Silver
 
