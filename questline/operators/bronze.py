@@ -43,7 +43,7 @@ ARCHIVE_COLUMNS = [
 ]
 
 # JSON shapes read by the decoders. Leaves are read as text so that any JSON
-# value survives the parse and the rules below can judge it.
+# value survives the parse and the rules below can decide on it.
 _PLAYER_SCHEMA = "response struct<result: string, player_count: string>"
 _BLOCK_SCHEMA = "success string, data string"
 _DATA_SCHEMA = "price_overview string"
