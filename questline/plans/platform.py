@@ -34,10 +34,13 @@ PRICE_SNAPSHOT_COLUMNS = [
 class Platform:
     """Lazy derived tables of one input folder at one reporting instant."""
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, silver: str | None = None):
+        """``silver`` names a folder where the ingestion stream already wrote the
+        event tables; without it the stored events are derived from the topic."""
         self.spark = spark
         self.folder = folder
         self.as_of_text = as_of
+        self.silver = silver
         self.tables = Tables(spark, folder)
 
     @property
@@ -99,6 +102,10 @@ class Platform:
 
     @cached_property
     def stored(self) -> DataFrame:
+        if self.silver is not None:
+            from questline.streaming.ingest import IngestPaths, stored_table
+
+            return stored_table(self.spark, IngestPaths(self.silver))
         return events.stored_events(self.tables.topic_messages, self.mapping)
 
     @cached_property

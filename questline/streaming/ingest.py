@@ -29,7 +29,8 @@ from questline.sources.runlog import RunLog
 from questline.sources.topics import MESSAGE_DDL
 
 CONSUMER_COMPONENT = "kafka_to_postgres"
-BATCH_FILES = 1
+BATCH_FILES = 64
+BATCH_OFFSETS = 50_000
 DAILY_STATS_DDL = (
     "steam_appid bigint, day date, total bigint, samples bigint, max_player_count bigint, min_player_count bigint"
 )
@@ -64,7 +65,8 @@ def message_stream(
     which files of the folder belong to the topic.
     """
     if kafka_options is not None:
-        raw = spark.readStream.format("kafka").options(**kafka_options).load()
+        opts = {"maxOffsetsPerTrigger": str(BATCH_OFFSETS), **kafka_options}
+        raw = spark.readStream.format("kafka").options(**opts).load()
         return raw.select(
             "topic",
             "partition",

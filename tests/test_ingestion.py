@@ -118,3 +118,15 @@ def test_collection_rerun_archives_nothing_twice(spark, data_dir, scratch):
     stored = spark.read.parquet(path)
     assert stored.count() == p.archive.count()
     assert stored.groupBy("source", "identifiant", "collecte_le").count().filter("count > 1").count() == 0
+
+
+def test_platform_reads_written_silver(spark, data_dir, scratch):
+    from questline.plans.platform import Platform
+
+    folder = os.path.join(data_dir, "sf0.001")
+    derived = Platform(spark, folder)
+    paths = IngestPaths(os.path.join(scratch, "silver"))
+    run_ingestion(spark, folder, derived.mapping, paths, file_glob="topic_messages*.parquet")
+    written = Platform(spark, folder, silver=paths.root)
+    cols = ["steam_appid", "day", "avg_player_count", "max_player_count", "min_player_count", "samples"]
+    assert sorted(written.player_figures.select(*cols).collect()) == sorted(derived.player_figures.select(*cols).collect())
