@@ -19,7 +19,7 @@ from questline.plans.platform import DEFAULT_AS_OF, Platform
 from questline.session import fresh_folder
 from questline.sources.lake import overwrite_table, read_or_none
 from questline.sources.runlog import RunLog
-from questline.streaming.alerts import run_alert_stream
+from questline.streaming.alerts import incidents_from_log, run_alert_stream
 
 GATE_AS_OF = "2026-03-30T12:00:00+00:00"
 ALERT_COMPONENT = monitoring.ALERT_ENGINE
@@ -142,9 +142,7 @@ def streaming_alert_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Run the alert engine as a stateful stream over the readings; return the final incidents."""
     out = fresh_folder(spark, "alert-stream")
     path = run_alert_stream(spark, folder, out, file_glob="metric_readings*.parquet")
-    return spark.read.parquet(path).select(
-        "regle", "severite", "valeur", "seuil", "declenchee_le", "resolue_le"
-    )
+    return incidents_from_log(spark, path)
 
 
 def open_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,11 @@ Readings arrive in ``mesure_le`` order. Each micro-batch is evaluated against
 the rules (a broadcast rule table), grouped by rule and folded with
 ``applyInPandasWithState``: the state of a rule is its open incident, if any
 (opening time, first value). Openings and closings found in the batch are
-emitted and upserted into the incident table by ``foreachBatch``, so the
-final table equals the batch engine and a restart from the checkpoint
-resumes from the saved state.
+appended to an incident change log by ``foreachBatch``; the log is
+append-only and keyed, so a replayed batch adds nothing and a crash never
+loses a committed change. The incident table is the log folded by incident
+(a closing replaces its opening), which equals the batch engine; a restart
+from the checkpoint resumes from the saved state.
 """
 
 from __future__ import annotations
@@ -21,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from questline.operators import alerts
-from questline.sources.lake import read_or_none
-from questline.session import checkpoint_root
+from questline.sources.lake import append_new, read_or_none
 
 READING_DDL = "reading_id bigint, regle string, valeur double, mesure_le timestamp"
 STATE_DDL = "open boolean, declenchee_le timestamp, valeur double, severite string, seuil double"
@@ -77,15 +78,24 @@ def incident_stream(spark: SparkSession, readings: DataFrame) -> DataFrame:
     )
 
 
-def upsert_incidents(spark: SparkSession, path: str, changes: DataFrame) -> None:
-    """Merge emitted incident rows into the incident table; a closing replaces its opening."""
-    checkpoint_root(spark)
-    current = read_or_none(spark, path)
-    merged = changes if current is None else current.unionByName(changes)
-    final = merged.groupBy("regle", "declenchee_le").agg(
-        F.max_by(F.struct("severite", "valeur", "seuil", "resolue_le"), F.col("resolue_le").isNotNull().cast("int")).alias("r")
-    ).select("regle", "r.severite", "r.valeur", "r.seuil", "declenchee_le", "r.resolue_le")
-    final.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+CHANGE_KEY = ["regle", "declenchee_le", "closed"]
+
+
+def log_incident_changes(spark: SparkSession, path: str, changes: DataFrame) -> int:
+    """Append the batch's openings and closings not logged yet; returns rows appended."""
+    rows = changes.withColumn("closed", F.col("resolue_le").isNotNull())
+    return append_new(spark, path, rows, CHANGE_KEY).written
+
+
+def incidents_from_log(spark: SparkSession, path: str) -> DataFrame:
+    """The incident table: one row per incident, its closing when logged, else its opening."""
+    log = read_or_none(spark, path)
+    if log is None:
+        return spark.createDataFrame([], OUT_DDL)
+    final = log.groupBy("regle", "declenchee_le").agg(
+        F.max_by(F.struct("severite", "valeur", "seuil", "resolue_le"), F.col("closed").cast("int")).alias("r")
+    )
+    return final.select("regle", "r.severite", "r.valeur", "r.seuil", "declenchee_le", "r.resolue_le")
 
 
 def run_alert_stream(
@@ -95,15 +105,18 @@ def run_alert_stream(
     file_glob: str | None = None,
     files_per_batch: int = 1,
 ):
-    """Run the alert engine over reading files as a stream, draining what is available."""
-    incidents_path = os.path.join(out_root, "alertes")
+    """Run the alert engine over reading files as a stream, draining what is available.
+
+    Returns the path of the incident change log (read it with ``incidents_from_log``).
+    """
+    incidents_path = os.path.join(out_root, "incident_changes")
     reader = spark.readStream.schema(READING_DDL).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     readings = reader.parquet(source)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        upsert_incidents(spark, incidents_path, df)
+        log_incident_changes(spark, incidents_path, df)
 
     q = (
         incident_stream(spark, readings)

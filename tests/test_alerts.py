@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from questline.functions.time import as_timestamp
 from questline.operators import alerts
-from questline.streaming.alerts import run_alert_stream
+from questline.streaming.alerts import incidents_from_log, run_alert_stream
 
 READING_DDL = "reading_id bigint, regle string, valeur double, mesure_le timestamp"
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -99,7 +99,7 @@ def test_stream_restart_equals_batch(spark, scratch):
             shutil.copy(os.path.join(rest, f), os.path.join(src, "part1", "zz-" + f))
     path = run_alert_stream(spark, os.path.join(src, "part1"), out)
     cols = ["regle", "severite", "valeur", "seuil", "declenchee_le", "resolue_le"]
-    assert sorted(spark.read.parquet(path).select(*cols).collect()) == sorted(batch.select(*cols).collect())
+    assert sorted(incidents_from_log(spark, path).select(*cols).collect()) == sorted(batch.select(*cols).collect())
 
 
 def test_bucketed_scan_equals_across_bucket_sizes(spark):
