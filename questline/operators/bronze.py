@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from questline.functions.binding import let
+
 # Bronze source names, one per polled API.
 PLAYERS = "steam_player_count"
 PRICES = "steam_appdetails"
@@ -62,15 +64,19 @@ def player_fields(charge: Column) -> tuple[Column, Column]:
     ``response.result`` must be the integer 1, else ``result=<v>`` (``None``
     when absent); then ``player_count`` must be present. Zero is valid.
     """
-    r = F.from_json(charge, _PLAYER_SCHEMA, _JSON_OPTS)["response"]
-    result = r["result"]
-    count = r["player_count"].try_cast("int")
-    reason = (
-        F.when(result.isNull(), F.lit("result=None"))
-        .when(result != F.lit("1"), F.concat(F.lit("result="), result))
-        .when(count.isNull(), F.lit(REASON_NO_PLAYER_COUNT))
-    )
-    return F.when(reason.isNull(), count), reason
+
+    def fields(r: Column) -> Column:
+        result = r["result"]
+        count = r["player_count"].try_cast("int")
+        reason = (
+            F.when(result.isNull(), F.lit("result=None"))
+            .when(result != F.lit("1"), F.concat(F.lit("result="), result))
+            .when(count.isNull(), F.lit(REASON_NO_PLAYER_COUNT))
+        )
+        return F.struct(F.when(reason.isNull(), count).alias("count"), reason.alias("reason"))
+
+    out = let(F.from_json(charge, _PLAYER_SCHEMA, _JSON_OPTS)["response"], fields)
+    return out["count"], out["reason"]
 
 
 def price_fields(charge: Column, appid_text: Column) -> dict[str, Column]:
@@ -79,30 +85,45 @@ def price_fields(charge: Column, appid_text: Column) -> dict[str, Column]:
     The block keyed by the app id must have ``success`` true; its ``data``
     must be an object with a non-empty ``price_overview``. Amounts are cents;
     ``initial`` defaults to ``final``, discount to 0 and currency to EUR.
+    Each level of the payload is parsed once per row (``let``).
     """
     blocks = F.from_json(charge, "map<string,string>", _JSON_OPTS)
     block = F.from_json(F.try_element_at(blocks, appid_text), _BLOCK_SCHEMA, _JSON_OPTS)
-    success_ok = F.coalesce(block["success"] == F.lit("true"), F.lit(False))
-    data = block["data"]
-    data_is_object = F.coalesce(F.startswith(F.ltrim(data), F.lit("{")), F.lit(False))
-    overview_text = F.when(data_is_object, F.from_json(data, _DATA_SCHEMA, _JSON_OPTS)["price_overview"])
-    overview_empty = overview_text.isNull() | F.trim(overview_text).isin("{}", "[]", "", "0", "false", "null", '""')
-    po = F.from_json(overview_text, _OVERVIEW_SCHEMA, _JSON_OPTS)
-    final = po["final"].try_cast("long")
-    initial = F.coalesce(po["initial"].try_cast("long"), final)
-    reason = (
-        F.when(~success_ok, F.lit(REASON_PRICE_NOT_SUCCESS))
-        .when(overview_empty, F.lit(REASON_NO_PRICE_OVERVIEW))
-        .when(final.isNull(), F.lit(REASON_NO_FINAL_PRICE))
+
+    def overview_of(b: Column) -> Column:
+        data = b["data"]
+        data_is_object = F.coalesce(F.startswith(F.ltrim(data), F.lit("{")), F.lit(False))
+        return F.when(data_is_object, F.from_json(data, _DATA_SCHEMA, _JSON_OPTS)["price_overview"])
+
+    def fields(b: Column, overview_text: Column, po: Column) -> Column:
+        success_ok = F.coalesce(b["success"] == F.lit("true"), F.lit(False))
+        overview_empty = overview_text.isNull() | F.trim(overview_text).isin("{}", "[]", "", "0", "false", "null", '""')
+        final = po["final"].try_cast("long")
+        initial = F.coalesce(po["initial"].try_cast("long"), final)
+        reason = (
+            F.when(~success_ok, F.lit(REASON_PRICE_NOT_SUCCESS))
+            .when(overview_empty, F.lit(REASON_NO_PRICE_OVERVIEW))
+            .when(final.isNull(), F.lit(REASON_NO_FINAL_PRICE))
+        )
+        ok = reason.isNull()
+        return F.struct(
+            F.when(ok, (final.cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")).alias("price_final"),
+            F.when(ok, (initial.cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")).alias("price_initial"),
+            F.when(ok, F.coalesce(po["discount_percent"].try_cast("smallint"), F.lit(0).cast("smallint"))).alias(
+                "discount_percent"
+            ),
+            F.when(ok, F.coalesce(po["currency"], F.lit("EUR"))).alias("currency"),
+            reason.alias("motif_rejet"),
+        )
+
+    out = let(
+        block,
+        lambda b: let(
+            overview_of(b),
+            lambda ov: let(F.from_json(ov, _OVERVIEW_SCHEMA, _JSON_OPTS), lambda po: fields(b, ov, po)),
+        ),
     )
-    ok = reason.isNull()
-    return {
-        "price_final": F.when(ok, (final.cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")),
-        "price_initial": F.when(ok, (initial.cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")),
-        "discount_percent": F.when(ok, F.coalesce(po["discount_percent"].try_cast("smallint"), F.lit(0).cast("smallint"))),
-        "currency": F.when(ok, F.coalesce(po["currency"], F.lit("EUR"))),
-        "motif_rejet": reason,
-    }
+    return {c: out[c] for c in ("price_final", "price_initial", "discount_percent", "currency", "motif_rejet")}
 
 
 def audience_fields(charge: Column) -> dict[str, Column]:
@@ -112,22 +133,28 @@ def audience_fields(charge: Column) -> dict[str, Column]:
     A stream without ``viewer_count`` counts 0. The page is truncated when a
     pagination cursor exists and the page is full.
     """
-    j = F.from_json(charge, _AUDIENCE_SCHEMA, _JSON_OPTS)
-    data = j["data"]
-    reason = F.when(data.isNull(), F.lit(REASON_NO_AUDIENCE_DATA))
-    ok = reason.isNull()
-    viewers = F.aggregate(
-        data, F.lit(0).cast("long"), lambda acc, s: acc + F.coalesce(s["viewer_count"].try_cast("long"), F.lit(0).cast("long"))
-    )
-    streams = F.size(data)
-    cursor = j["pagination"]["cursor"]
-    truncated = F.coalesce(F.length(cursor) > 0, F.lit(False)) & (streams >= STREAM_PAGE_SIZE)
-    return {
-        "viewer_count": F.when(ok, viewers),
-        "stream_count": F.when(ok, streams),
-        "truncated": F.when(ok, truncated),
-        "motif_rejet": reason,
-    }
+
+    def fields(j: Column) -> Column:
+        data = j["data"]
+        reason = F.when(data.isNull(), F.lit(REASON_NO_AUDIENCE_DATA))
+        ok = reason.isNull()
+        viewers = F.aggregate(
+            data,
+            F.lit(0).cast("long"),
+            lambda acc, s: acc + F.coalesce(s["viewer_count"].try_cast("long"), F.lit(0).cast("long")),
+        )
+        streams = F.size(data)
+        cursor = j["pagination"]["cursor"]
+        truncated = F.coalesce(F.length(cursor) > 0, F.lit(False)) & (streams >= STREAM_PAGE_SIZE)
+        return F.struct(
+            F.when(ok, viewers).alias("viewer_count"),
+            F.when(ok, streams).alias("stream_count"),
+            F.when(ok, truncated).alias("truncated"),
+            reason.alias("motif_rejet"),
+        )
+
+    out = let(F.from_json(charge, _AUDIENCE_SCHEMA, _JSON_OPTS), fields)
+    return {c: out[c] for c in ("viewer_count", "stream_count", "truncated", "motif_rejet")}
 
 
 def decoder_reason(source: Column, charge: Column, identifiant: Column) -> Column:
