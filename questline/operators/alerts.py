@@ -133,7 +133,11 @@ def _numbered(df: DataFrame, order: list[Column]) -> DataFrame:
 
 
 def open_alerts(incidents: DataFrame) -> DataFrame:
-    """Unresolved incidents: critical first, then oldest, then by rule."""
+    """Unresolved incidents: critical first, then oldest, then by rule.
+
+    A rule has at most one open incident, so the global numbering sorts no
+    more rows than there are rules.
+    """
     crit_first = F.when(F.col("severite") == CRITICAL, F.lit(0)).otherwise(F.lit(1))
     rows = incidents.filter(F.col("resolue_le").isNull())
     return _numbered(rows, [crit_first, F.col("declenchee_le").asc(), F.col("regle").asc()]).select(

@@ -114,15 +114,14 @@ def popularity_dashboard(facts: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def with_position(df: DataFrame, order: list[Column], k: int | None = None) -> DataFrame:
-    """Rows in ``order`` numbered 1..n; the first ``k`` when given.
+def with_position(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows in ``order``, numbered 1..k.
 
     The top-k is a global ordered limit (``TakeOrderedAndProject``): each task
-    keeps its own best ``k`` and only those reach the final merge.
+    keeps its own best ``k`` and only those reach the final merge, so the
+    numbering window never sees more than ``k`` rows.
     """
-    top = df.orderBy(*order)
-    if k is not None:
-        top = top.limit(k)
+    top = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.withColumn("position", F.row_number().over(w).cast("int"))
 

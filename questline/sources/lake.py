@@ -111,13 +111,16 @@ def merge_table(
         current = current.filter(F.col(partition_by).isin(touched_values(incoming, partition_by)))
     checkpoint_root(spark)
     merged = merge(current, incoming).checkpoint(eager=True)
-    counts = {r["_change"]: r["count"] for r in merged.groupBy("_change").count().collect()}
-    _write(merged.drop("_change"), path, "overwrite", partition_by)
+    # the change counts are gathered by the write itself, not by another pass
+    obs = Observation("merge")
+    changes = [F.count_if(F.col("_change") == c).alias(c) for c in ("inserted", "updated", "kept")]
+    _write(merged.observe(obs, *changes).drop("_change"), path, "overwrite", partition_by)
+    counts = obs.get
     return WriteReport(
-        written=sum(counts.values()),
-        inserted=counts.get("inserted", 0),
-        updated=counts.get("updated", 0),
-        kept=counts.get("kept", 0),
+        written=counts["inserted"] + counts["updated"] + counts["kept"],
+        inserted=counts["inserted"],
+        updated=counts["updated"],
+        kept=counts["kept"],
     )
 
 
