@@ -203,38 +203,70 @@ def _decodable(archive: DataFrame, source: str) -> DataFrame:
     return archive.filter((F.col("source") == source) & F.col("erreur_transport").isNull())
 
 
+def _decoded_columns(source: str) -> list[Column]:
+    """The decoder's columns of ``source`` between ``collecte_le`` and the end, from ``charge``."""
+    if source == PLAYERS:
+        count, reason = player_fields(F.col("charge"))
+        return [count.alias("player_count"), reason.alias("motif_rejet")]
+    if source == PRICES:
+        cols = price_fields(F.col("charge"), F.col("identifiant"))
+        return [cols[c].alias(c) for c in ("price_final", "price_initial", "discount_percent", "currency", "motif_rejet")]
+    if source == AUDIENCE:
+        cols = audience_fields(F.col("charge"))
+        return [cols[c].alias(c) for c in ("viewer_count", "stream_count", "truncated", "motif_rejet")]
+    raise KeyError(source)
+
+
+def _title_column(source: str) -> Column:
+    """The title id of a decoded row: Steam app id, or the Twitch game id for audiences."""
+    if source == AUDIENCE:
+        return F.col("identifiant").alias("twitch_game_id")
+    return F.col("identifiant").try_cast("bigint").alias("steam_appid")
+
+
+def _decode(archive: DataFrame, source: str) -> DataFrame:
+    return _decodable(archive, source).select("reponse_id", _title_column(source), "collecte_le", *_decoded_columns(source))
+
+
 def decode_player_counts(archive: DataFrame) -> DataFrame:
     """Player count or reject reason for each players row without transport error."""
-    count, reason = player_fields(F.col("charge"))
-    return _decodable(archive, PLAYERS).select(
-        "reponse_id",
-        F.col("identifiant").try_cast("bigint").alias("steam_appid"),
-        "collecte_le",
-        count.alias("player_count"),
-        reason.alias("motif_rejet"),
-    )
+    return _decode(archive, PLAYERS)
 
 
 def decode_prices(archive: DataFrame) -> DataFrame:
     """Price row or reject reason for each store-detail row without transport error."""
-    cols = price_fields(F.col("charge"), F.col("identifiant"))
-    return _decodable(archive, PRICES).select(
-        "reponse_id",
-        F.col("identifiant").try_cast("bigint").alias("steam_appid"),
-        "collecte_le",
-        *[cols[c].alias(c) for c in ("price_final", "price_initial", "discount_percent", "currency", "motif_rejet")],
-    )
+    return _decode(archive, PRICES)
 
 
 def decode_audience(archive: DataFrame) -> DataFrame:
     """Audience measures or reject reason for each live-stream row without transport error."""
-    cols = audience_fields(F.col("charge"))
-    return _decodable(archive, AUDIENCE).select(
+    return _decode(archive, AUDIENCE)
+
+
+DECODERS = {PLAYERS: decode_player_counts, PRICES: decode_prices, AUDIENCE: decode_audience}
+
+
+def decode_calls(calls: DataFrame, source: str) -> DataFrame:
+    """The decoder of ``source`` over the archive of ``calls``, computed from the landed calls.
+
+    Every copy is decoded in one projection, then the first archived copy per
+    key is kept and copies with a transport error are dropped: the same rows
+    as decoding the archive, since decoding is per row. The dedupe shuffle
+    then carries the decoded fields instead of the payload, and filters on
+    the decoded fields stay above the window, so each payload is parsed once.
+    """
+    title = _title_column(source)
+    decoded = calls.filter(F.col("source") == source).select(
         "reponse_id",
-        F.col("identifiant").alias("twitch_game_id"),
-        "collecte_le",
-        *[cols[c].alias(c) for c in ("viewer_count", "stream_count", "truncated", "motif_rejet")],
+        *ARCHIVE_KEY,
+        "archivee_le",
+        F.col("erreur_transport").isNull().alias("_transport_ok"),
+        title,
+        *_decoded_columns(source),
     )
+    names = decoded.columns[decoded.columns.index("_transport_ok") + 1 :]
+    first = first_archived(decoded).filter(F.col("_transport_ok"))
+    return first.select("reponse_id", names[0], "collecte_le", *names[1:])
 
 
 # ---------------------------------------------------------------- reports

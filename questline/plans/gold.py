@@ -219,7 +219,7 @@ def popularity_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     p = Platform(spark, folder)
-    return analytics.genre_leaderboard(p.popularity, p.dim)
+    return analytics.genre_leaderboard(p.stored_popularity(), p.dim)
 
 
 def rolling_player_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +248,7 @@ def promoted_prices(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 
 def gold_integrity(spark: SparkSession, folder: str) -> DataFrame:
     p = Platform(spark, folder)
-    return quality.gold_integrity(p.dim, p.popularity, p.prices)
+    return quality.gold_integrity(p.dim, p.stored_popularity(), p.prices)
 
 
 def promotion_gates(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from questline.functions.time import as_timestamp
 from questline.operators import bronze, events, gold, quality, stats
+from questline.session import checkpoint_root
 from questline.sources.tables import Tables
 
 # Reporting instant used when a job is given none: the end of the sampled month.
@@ -34,13 +35,23 @@ PRICE_SNAPSHOT_COLUMNS = [
 class Platform:
     """Lazy derived tables of one input folder at one reporting instant."""
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, silver: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        as_of: str = DEFAULT_AS_OF,
+        silver: str | None = None,
+        archive: DataFrame | None = None,
+    ):
         """``silver`` names a folder where the ingestion stream already wrote the
-        event tables; without it the stored events are derived from the topic."""
+        event tables; without it the stored events are derived from the topic.
+        ``archive`` is a written Bronze archive to decode; without it the
+        feeds are decoded from the landed calls."""
         self.spark = spark
         self.folder = folder
         self.as_of_text = as_of
         self.silver = silver
+        self.written_archive = archive
         self.tables = Tables(spark, folder)
 
     @property
@@ -51,8 +62,17 @@ class Platform:
 
     @cached_property
     def archive_full(self) -> DataFrame:
+        if self.written_archive is not None:
+            return self.written_archive
         return bronze.archive_full(self.tables.reponses_brutes)
 
+    def decoded(self, source: str) -> DataFrame:
+        """The decoder's rows of one source: from the written archive when given,
+        else straight from the landed calls (payloads parsed below the dedupe)."""
+        if self.written_archive is not None:
+            return bronze.DECODERS[source](self.written_archive)
+        return bronze.decode_calls(self.tables.reponses_brutes, source)
+
     @cached_property
     def archive(self) -> DataFrame:
         return self.archive_full.select(*bronze.ARCHIVE_COLUMNS)
@@ -68,13 +88,13 @@ class Platform:
     @cached_property
     def player_samples(self) -> DataFrame:
         """Usable player samples of mapped titles, as the collection job publishes them."""
-        dec = bronze.decode_player_counts(self.archive_full).filter(F.col("motif_rejet").isNull())
+        dec = self.decoded(bronze.PLAYERS).filter(F.col("motif_rejet").isNull())
         return self._mapped(dec)
 
     @cached_property
     def audience_samples(self) -> DataFrame:
         """Usable audience samples matched to active titles by Twitch id (one row per match)."""
-        dec = bronze.decode_audience(self.archive_full).filter(F.col("motif_rejet").isNull())
+        dec = self.decoded(bronze.AUDIENCE).filter(F.col("motif_rejet").isNull())
         active = self.mapping.filter(F.col("is_active") & F.col("twitch_game_id").isNotNull()).select(
             "steam_appid", F.col("twitch_game_id").alias("_tid"), "unified_name"
         )
@@ -83,7 +103,7 @@ class Platform:
     @cached_property
     def price_samples(self) -> DataFrame:
         """Usable price rows of mapped titles (before the snapshot table's rules)."""
-        dec = bronze.decode_prices(self.archive_full).filter(F.col("motif_rejet").isNull())
+        dec = self.decoded(bronze.PRICES).filter(F.col("motif_rejet").isNull())
         return self._mapped(dec).withColumnRenamed("collecte_le", "collected_at")
 
     @cached_property
@@ -142,3 +162,13 @@ class Platform:
     @cached_property
     def prices(self) -> DataFrame:
         return gold.price_facts(self.price_snapshots, self.dim, self.stores)
+
+    def stored_popularity(self) -> DataFrame:
+        """The popularity fact computed once and written to the checkpoint folder.
+
+        For queries that read the fact in several branches (the latest day and
+        the ranking, or several checks): without it each branch would scan and
+        deduplicate the events again. The fact is one row per title and day.
+        """
+        checkpoint_root(self.spark)
+        return self.popularity.checkpoint(eager=True)

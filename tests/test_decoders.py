@@ -101,3 +101,51 @@ def test_archive_first_copy_wins_and_reasons(spark):
     assert not r["exploitable"] and r["motif_rejet"] == long_error[:500]
     r = arch[("12", bronze.PRICES)]
     assert not r["exploitable"] and r["motif_rejet"]
+
+
+def test_decoding_calls_equals_decoding_the_archive(spark):
+    """The feeds decoded below the dedupe equal the decoders over the archive."""
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    later = t0 + dt.timedelta(minutes=5)
+    ddl = ("reponse_id bigint, source string, identifiant string, collecte_le timestamp, statut_http int, "
+           "charge string, erreur_transport string, archivee_le timestamp")
+    ok = '{"response":{"player_count":5,"result":1}}'
+    price = '{"12":{"success":true,"data":{"price_overview":{"currency":"EUR","initial":500,"final":250,"discount_percent":50}}}}'
+    rows = [
+        # the first archived copy has a transport error: the key decodes to nothing
+        (1, bronze.PLAYERS, "10", t0, 503, None, "ReadTimeout", t0),
+        (2, bronze.PLAYERS, "10", t0, 200, ok, None, later),
+        # same archive instant: the smaller id wins
+        (4, bronze.PLAYERS, "11", t0, 200, '{"response":{"result":2}}', None, t0),
+        (3, bronze.PLAYERS, "11", t0, 200, ok, None, t0),
+        (5, bronze.PLAYERS, "11", later, 200, ok, None, later),
+        (6, bronze.PRICES, "12", t0, 200, price, None, t0),
+        (7, bronze.PRICES, "12", t0, 200, "not json", None, later),
+        (8, bronze.PRICES, "13", t0, 200, None, None, t0),
+        (9, bronze.AUDIENCE, "g1", t0, 200, '{"data":[{"viewer_count":3},{}],"pagination":{}}', None, t0),
+        (9, bronze.AUDIENCE, "g1", t0, 200, '{"data":[{"viewer_count":3},{}],"pagination":{}}', None, t0),
+        (10, bronze.AUDIENCE, None, t0, 200, '{"pagination":{}}', None, t0),
+    ]
+    calls = spark.createDataFrame(rows, ddl)
+    archive = bronze.archive_full(calls)
+    for source, decoder in bronze.DECODERS.items():
+        want = decoder(archive)
+        got = bronze.decode_calls(calls, source)
+        assert got.columns == want.columns
+        assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    players = {r["reponse_id"]: r["player_count"] for r in bronze.decode_calls(calls, bronze.PLAYERS).collect()}
+    assert players == {3: 5, 5: 5}
+
+
+def test_decoding_calls_equals_decoding_the_archive_on_tables(spark, data_dir):
+    import os
+
+    for sub in ("sf0.01", "odd"):
+        calls = spark.read.parquet(os.path.join(data_dir, sub, "reponses_brutes.parquet"))
+        archive = bronze.archive_full(calls)
+        for source, decoder in bronze.DECODERS.items():
+            want = decoder(archive)
+            got = bronze.decode_calls(calls, source)
+            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, (sub, source)
