@@ -190,8 +190,13 @@ def with_verdict(calls: DataFrame) -> DataFrame:
 
 
 def archive_full(calls: DataFrame) -> DataFrame:
-    """Deduplicated archive rows with the verdict, keeping ``erreur_transport``."""
-    return with_verdict(first_archived(calls))
+    """Deduplicated archive rows with the verdict, keeping ``erreur_transport``.
+
+    The verdict is computed per copy below the dedupe (it depends on the row
+    alone), so filters on it stay above the window and never parse a payload
+    again.
+    """
+    return first_archived(with_verdict(calls))
 
 
 def archive_responses(calls: DataFrame) -> DataFrame:
