@@ -7,7 +7,9 @@ before the shuffle. Means are exact half-up roundings of integer sums.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from questline.functions.numeric import half_up_scaled
@@ -110,26 +112,83 @@ def _half_up_seconds(micros: Column) -> Column:
     return F.round(micros.cast("decimal(38,6)") / F.lit(1_000_000), 2).cast("decimal(12,2)")
 
 
+BAND_ACCURACY = 100_000  # sketch accuracy of the exact percentile: the band holds ~4n / this values
+
+
+def percentile_cont(values: DataFrame, col: str, q: float, accuracy: int = BAND_ACCURACY) -> DataFrame:
+    """One row, ``value``: the continuous percentile ``q`` of ``col``, exact (NULL when empty).
+
+    The answer interpolates between the order statistics at ranks
+    ``floor(q * (n - 1))`` and ``ceil(q * (n - 1))``, as ``percentile`` does.
+    ``percentile`` keeps every distinct value in one buffer, which for a
+    global figure means one task; here a quantile sketch brackets the two
+    ranks, only the values inside that band are counted (grouped by value,
+    so a repeated value is one row) and the rank of each is its count of
+    smaller values. The band holds about ``4n / accuracy`` distinct values.
+    If it ever missed the ranks the query would fail rather than answer.
+    ``values`` is read several times: pass a materialised table.
+    """
+    vals = values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
+    n = vals.count()
+    if n == 0:
+        return vals.sparkSession.createDataFrame([(None,)], "value double")
+    pos = (n - 1) * q
+    lower, higher = math.floor(pos), math.ceil(pos)
+    # the sketch's rank error is at most n / accuracy; the margin covers it and the rounding of ranks
+    margin = 2.0 / accuracy + 2.0 / n
+    bounds = vals.agg(
+        F.percentile_approx("v", [max(0.0, q - margin), min(1.0, q + margin)], accuracy).alias("_b")
+    ).select(F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    tagged = vals.crossJoin(bounds)
+    below = tagged.agg(F.count_if(F.col("v") < F.col("_lo")).alias("_below"))
+    band = tagged.filter((F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))).groupBy("v").agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = band.crossJoin(below).select(
+        "v", (F.col("_below") + F.sum("_c").over(running) - F.col("_c")).alias("_start"), "_c"
+    )
+
+    def at(rank: int) -> Column:
+        hit = (F.col("_start") <= rank) & (F.lit(rank) < F.col("_start") + F.col("_c"))
+        return F.max(F.when(hit, F.col("v")))
+
+    keys = ranked.agg(at(lower).alias("_lk"), at(higher).alias("_hk"))
+    lk, hk = F.col("_lk").cast("double"), F.col("_hk").cast("double")
+    interpolated = F.lit(float(higher) - pos) * lk + F.lit(pos - float(lower)) * hk
+    value = F.when((F.lit(higher == lower)) | (lk == hk), lk).otherwise(interpolated)
+    missed = F.col("_lk").isNull() | F.col("_hk").isNull()
+    return keys.select(
+        F.when(missed, F.raise_error(F.lit("percentile band missed the target ranks"))).otherwise(value).alias("value")
+    )
+
+
 def latency(stored: DataFrame, as_of: Column) -> DataFrame:
     """Count, mean, max and continuous p95 of ingestion delay over the 24 h before ``as_of``.
 
     The mean is exact (integer microseconds, half up); p95 interpolates
-    linearly between order statistics, as ``percentile_cont`` does.
+    linearly between order statistics, as ``percentile_cont`` does, computed
+    without gathering the delays in one task. The window's delays are
+    written to the checkpoint folder once and read by each figure.
     """
+    from questline.session import checkpoint_root
+
     ev = player_events(stored).filter(
         (F.col("collected_at") > as_of - F.expr("INTERVAL 24 HOURS")) & (F.col("collected_at") <= as_of)
     )
-    agg = ev.select(_delay_micros().alias("d")).agg(
+    checkpoint_root(stored.sparkSession)
+    delays = ev.select(_delay_micros().alias("d")).checkpoint(eager=True)
+    agg = delays.agg(
         F.count(F.lit(1)).alias("samples"),
         F.sum("d").alias("_sum"),
         F.max("d").alias("_max"),
-        F.percentile(F.col("d"), F.lit(0.95)).alias("_p95"),
     )
-    return agg.select(
+    p95 = percentile_cont(delays, "d", 0.95)
+    return agg.crossJoin(p95).select(
         "samples",
         half_up_scaled("_sum", "samples * 1000000", 2, 1, 12).alias("mean_s"),
         _half_up_seconds(F.col("_max")).alias("max_s"),
-        _half_up_seconds(F.col("_p95")).alias("p95_s"),
+        _half_up_seconds(F.col("value")).alias("p95_s"),
     )
 
 

@@ -52,3 +52,28 @@ def test_p95_rank_within_one_percent(spark, data_dir, sub):
         target = 0.95 * n
         # some rank the estimate can take lies within 1 % of n of the target rank
         assert below - 0.01 * n <= target <= at_most + 0.01 * n
+
+
+@pytest.mark.parametrize("accuracy", [10, 1000, 100_000])
+def test_exact_percentile_equals_percentile(spark, accuracy):
+    """The banded exact percentile equals Spark's one-buffer percentile, repeated values included."""
+    import random
+
+    from questline.operators.stats import percentile_cont
+
+    rng = random.Random(7)
+    cases = {
+        "one": [42],
+        "two": [1, 9],
+        "ties": [5] * 30 + [6] * 3 + [1],
+        "hot": [rng.randint(0, 10) for _ in range(2000)] + [10**12] + [rng.randint(0, 10**9) for _ in range(3000)],
+        "with_nulls": [None, 3, None, 8, 8, 2],
+    }
+    for name, vals in cases.items():
+        df = spark.createDataFrame([(v,) for v in vals], "d bigint")
+        for q in (0.0, 0.5, 0.95, 1.0):
+            want = df.agg(F.percentile("d", F.lit(q)).alias("p")).first()["p"]
+            got = percentile_cont(df, "d", q, accuracy).first()["value"]
+            assert got == want, (name, q, accuracy, got, want)
+    empty = spark.createDataFrame([], "d bigint")
+    assert percentile_cont(empty, "d", 0.95, accuracy).first()["value"] is None
