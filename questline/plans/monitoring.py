@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from questline.operators import alerts, events, monitoring, quality, stats
 from questline.plans.platform import DEFAULT_AS_OF, Platform
-from questline.session import fresh_folder
+from questline.session import checkpoint_root, fresh_folder
 from questline.sources.lake import overwrite_table, read_or_none
 from questline.sources.runlog import RunLog
 from questline.streaming.alerts import incidents_from_log, run_alert_stream
@@ -76,13 +76,19 @@ def check_ingestion(spark: SparkSession, folder: str, as_of: str = GATE_AS_OF) -
 
 
 def _indicators(p: Platform) -> dict[str, DataFrame]:
+    """The six indicators. The player events they share and the popularity
+    fact are each materialised once, so the topic is not scanned and
+    deduplicated again for every indicator."""
     ledger = _ledger(p)
-    players = _players(p)
+    checkpoint_root(p.spark)
+    players = (
+        _players(p).select("target", "steam_appid", "collected_at", "ingested_at").checkpoint(eager=True)
+    )
     return {
         "freshness": monitoring.feed_freshness(players, "frequentation", p.as_of),
         "completeness": monitoring.completeness(p.mapping, players, p.as_of),
-        "latency": stats.latency(p.stored, p.as_of),
-        "gold_lag": quality.gold_lag(p.popularity, p.dim, p.as_of),
+        "latency": stats.latency(players, p.as_of),
+        "gold_lag": quality.gold_lag(p.stored_popularity(), p.dim, p.as_of),
         "failed": monitoring.failed_runs(ledger, p.as_of).agg(F.count(F.lit(1)).alias("n")),
         "silent": monitoring.silent_components(p.spark, ledger, p.as_of).agg(F.count(F.lit(1)).alias("n")),
     }
