@@ -114,7 +114,12 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, mapping: DataFrame, path
     validated = events.validate(events.parse_messages(batch), mapping).checkpoint(eager=True)
     refused = events.quarantine(validated)
     q = append_new(spark, paths.quarantine, refused, ["topic", "partition", "offset"])
-    rows = events.first_write_wins(events.valid_rows(validated)).withColumn("day", F.to_date("collected_at"))
+    # deduplicated once: each target's append reads it twice (touched days, then the write)
+    rows = (
+        events.first_write_wins(events.valid_rows(validated))
+        .withColumn("day", F.to_date("collected_at"))
+        .checkpoint(eager=True)
+    )
     written = 0
     for target in (events.PLAYER_TARGET, events.VIEWER_TARGET):
         part = rows.filter(F.col("target") == target).drop("target")
