@@ -232,10 +232,11 @@ def token_digests(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame:
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Encode all documents into token files and report each one as read back.
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
-    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
-    """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_digests(read_table(spark, folder, "documents"), fresh_folder(spark, "tokens"), tokenizer)
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode all documents into token files and report each one as read back."""
+    return token_digests(read_table(spark, folder, "documents"), fresh_folder(spark, "tokens"), tokenizer or tokenizer_path())
