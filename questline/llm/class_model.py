@@ -36,6 +36,7 @@ DISCOUNT = 0.5
 SMOOTHING = 0.1  # added to every class transition
 CHUNK_TOKENS = 4_000_000
 HELD_WORDS = 400_000  # words a task keeps before it passes them on
+VOTE_WORDS = 40_000  # words whose neighbours are counted at once
 END = b"\n"  # no word holds white space
 UNSEEN = 255
 
@@ -141,16 +142,19 @@ def word_classes(texts: DataFrame, core: list[bytes], of: np.ndarray, bigrams: n
         known: dict[bytes, int] = {}
         seen: list[np.ndarray] = []
 
-        def rows() -> pa.RecordBatch:
-            word, before, after = np.concatenate(seen, axis=1) if seen else np.zeros((3, 0), dtype=np.int64)
-            n, k = len(known), classes + 2
-            left = np.bincount(word * k + before, minlength=n * k).reshape(n, k).astype(np.float32)
-            right = np.bincount(word * k + after, minlength=n * k).reshape(n, k).astype(np.float32)
-            left[:, other] = right[:, other] = 0  # a neighbour outside the core tells nothing
-            fit = left @ fit_before + right @ fit_after
-            best = fit.argmax(axis=1) if n else np.zeros(0, dtype=np.int64)
-            weight = fit.max(axis=1) - fit.mean(axis=1) if n else np.zeros(0)
-            return pa.RecordBatch.from_arrays([pa.array(known.keys(), pa.binary()), pa.array(best.astype(np.int64)), pa.array(weight.astype(np.float64))], ["word", "class", "weight"])
+        def rows() -> Iterator[pa.RecordBatch]:
+            word, before, after = np.concatenate(seen, axis=1) if seen else np.zeros((3, 0), dtype=np.int32)
+            order, names, k = np.argsort(word, kind="stable"), list(known), classes + 2
+            for low in range(0, len(names), VOTE_WORDS):
+                part = order[np.searchsorted(word, low, sorter=order) : np.searchsorted(word, low + VOTE_WORDS, sorter=order)]
+                some = names[low : low + VOTE_WORDS]
+                n, at = len(some), (word[part] - low) * k
+                left = np.bincount(at + before[part], minlength=n * k).reshape(n, k).astype(np.float32)
+                right = np.bincount(at + after[part], minlength=n * k).reshape(n, k).astype(np.float32)
+                left[:, other] = right[:, other] = 0  # a neighbour outside the core tells nothing
+                fit = left @ fit_before + right @ fit_after
+                weight = (fit.max(axis=1) - fit.mean(axis=1)).astype(np.float64)
+                yield pa.RecordBatch.from_arrays([pa.array(some, pa.binary()), pa.array(fit.argmax(axis=1)), pa.array(weight)], ["word", "class", "weight"])
 
         for words in _texts(batches):
             words.pop()
@@ -159,12 +163,12 @@ def word_classes(texts: DataFrame, core: list[bytes], of: np.ndarray, bigrams: n
             if len(rare):
                 padded = np.r_[edge, at, edge]
                 codes = np.fromiter((known.setdefault(words[i], len(known)) for i in rare.tolist()), dtype=np.int64, count=len(rare))
-                seen.append(np.stack([codes, padded[rare], padded[rare + 2]]))
+                seen.append(np.stack([codes, padded[rare], padded[rare + 2]]).astype(np.int32))
             if len(known) > HELD_WORDS:
-                yield rows()
+                yield from rows()
                 known.clear()
                 seen.clear()
-        yield rows()
+        yield from rows()
 
     votes = texts.mapInArrow(vote, "word binary, class bigint, weight double")
     summed = votes.groupBy("word", "class").agg(F.sum("weight").alias("weight"))

@@ -8,7 +8,6 @@ ending there that some item contains. Words of stretches of at least
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
