@@ -149,3 +149,33 @@ def promoted_prices(prices: DataFrame, dim: DataFrame, k: int = 3) -> DataFrame:
         F.col("steam_appid").asc(),
     ]
     return with_position(rows, order, k).select("position", "unified_name", "steam_appid", "price", "currency", "collected_at")
+
+
+def viewers_per_player(popularity: DataFrame, dim: DataFrame) -> DataFrame:
+    """Viewers per player (2 dp, half up) for every game-day with an audience figure; NULL without players."""
+    rows = popularity.filter(F.col("avg_viewer_count").isNotNull())
+    ratio = half_up_scaled("avg_viewer_count * 100", "avg_player_count * 100", 2)  # both have two decimals
+    names = dim.select("game_id", "unified_name", "genre")
+    return rows.withColumn("viewers_per_player", ratio).join(names, "game_id").select(
+        "game_id", "steam_appid", "unified_name", "genre", "day", "avg_player_count", "avg_viewer_count", "viewers_per_player"
+    )
+
+
+def promotion_effect(popularity: DataFrame, prices: DataFrame, dim: DataFrame) -> DataFrame:
+    """Mean players of each game on days with a discount and on days at full price.
+
+    Only days with both a price and a player figure count, and only games with days of both kinds.
+    """
+    days = prices.groupBy("game_id", F.to_date("collected_at").alias("day")).agg(F.coalesce(F.bool_or("promotion_flag"), F.lit(False)).alias("discounted"))
+    players = F.col("avg_player_count").cast("double")
+    rows = popularity.join(days, ["game_id", "day"]).groupBy("game_id").agg(
+        F.count_if("discounted").alias("discounted_days"),
+        F.count_if(~F.col("discounted")).alias("plain_days"),
+        F.avg(F.when(F.col("discounted"), players)).alias("players_discounted"),
+        F.avg(F.when(~F.col("discounted"), players)).alias("players_plain"),
+    )
+    change = 100 * (F.col("players_discounted") - F.col("players_plain")) / F.nullif("players_plain", F.lit(0.0))
+    both = rows.filter((F.col("discounted_days") > 0) & (F.col("plain_days") > 0)).withColumn("change_pct", change)
+    return both.join(dim.select("game_id", "steam_appid", "unified_name"), "game_id").select(
+        "game_id", "steam_appid", "unified_name", "discounted_days", "plain_days", "players_discounted", "players_plain", "change_pct"
+    )

@@ -172,7 +172,7 @@ def price_facts(snapshots: DataFrame, dim: DataFrame, stores: DataFrame) -> Data
     """
     d = dim.select("game_id", F.col("steam_appid").alias("_dim_appid"))
     steam = stores.filter(F.col("name") == STEAM_STORE[0]).select("store_id")
-    facts = snapshots.join(d, snapshots["steam_appid"] == d["_dim_appid"]).crossJoin(steam)
+    facts = snapshots.join(d, snapshots["steam_appid"] == d["_dim_appid"]).crossJoin(F.broadcast(steam.limit(1)))  # one row
     return facts.select(
         uuid_from_key("price", F.col("game_id"), F.col("store_id"), F.col("collected_at").cast("string")).alias("price_id"),
         "game_id",

@@ -214,9 +214,9 @@ def usage_by_warehouse(metering: DataFrame) -> DataFrame:
     return (
         metering.groupBy("warehouse_name")
         .agg(
-            F.round(F.sum(F.col("credits_used").cast("decimal(38,9)")), 4).cast("decimal(18,4)").alias("credits"),
+            F.round(F.sum(F.col("credits_used").cast("decimal(28,12)")), 4).cast("double").alias("credits"),
             F.min(F.to_date("start_time")).alias("first_day"),
             F.max(F.to_date("start_time")).alias("last_day"),
         )
-        .orderBy(F.col("credits").desc(), "warehouse_name")
+        .orderBy(F.col("credits").desc_nulls_last(), "warehouse_name")
     )

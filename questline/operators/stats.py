@@ -16,7 +16,7 @@ from questline.functions.numeric import half_up_scaled
 from questline.operators.events import player_events, viewer_events
 
 DAY_ACCURACY = 1000  # percentile_approx accuracy: rank error at most n / 1000
-HLL_LG_K = 12  # log2 of HLL sketch buckets: ~1.6 % error, exact coupons when small
+HLL_LG_K = 15  # log2 of HLL sketch buckets: about 0.6 % standard error, exact when small
 
 
 def _mapping_names(mapping: DataFrame) -> DataFrame:

@@ -272,3 +272,15 @@ def table_volumes(spark: SparkSession, folder: str) -> DataFrame:
 def gold_lag(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     p = Platform(spark, folder, as_of)
     return quality.gold_lag(p.popularity, p.dim, p.as_of)
+
+
+def viewers_per_player(spark: SparkSession, folder: str) -> DataFrame:
+    """Which titles are watched more than they are played, by day."""
+    p = Platform(spark, folder)
+    return analytics.viewers_per_player(p.popularity, p.dim)
+
+
+def promotion_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How each game's players differ between discounted and plain days."""
+    p = Platform(spark, folder)
+    return analytics.promotion_effect(p.popularity, p.prices, p.dim)

@@ -18,6 +18,7 @@ from questline.operators import alerts, events, monitoring, quality, stats
 from questline.plans.platform import DEFAULT_AS_OF, Platform
 from questline.session import fresh_folder
 from questline.sources.lake import overwrite_table, read_or_none
+from questline.sources.tables import stream_path
 from questline.sources.runlog import RunLog
 from questline.streaming.alerts import incidents_from_log, run_alert_stream
 
@@ -141,7 +142,7 @@ def run_alert_engine(spark: SparkSession, folder: str, out_root: str) -> int:
 def streaming_alert_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Run the alert engine as a stateful stream over the readings; return the final incidents."""
     out = fresh_folder(spark, "alert-stream")
-    path = run_alert_stream(spark, folder, out, file_glob="metric_readings*.parquet")
+    path = run_alert_stream(spark, stream_path(folder, "metric_readings"), out)
     return incidents_from_log(spark, path)
 
 
@@ -227,3 +228,8 @@ def send_heartbeat(spark: SparkSession, folder: str, out_root: str, deliver, as_
     deliver(rows)
     log.finish(run_id, HEARTBEAT_COMPONENT, True, records_written=rows.count())
     return 1
+
+
+def usage_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits used by each warehouse, largest consumer first."""
+    return quality.usage_by_warehouse(Platform(spark, folder).tables.warehouse_metering)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from questline.operators import analytics, contracts
 from questline.plans.platform import DEFAULT_AS_OF, Platform
+from questline.session import fresh_folder
 from questline.sources.lake import overwrite_table
 
 
@@ -42,6 +43,23 @@ def stage_silver(spark: SparkSession, folder: str, out_root: str) -> dict[str, i
     return {name: overwrite_table(spark, os.path.join(out_root, name), _upper(df)) for name, df in staging_sets(p).items()}
 
 
+STAGED_DDL = (
+    "TABLE_NAME string, STEAM_APPID bigint, UNIFIED_NAME string, DEVELOPER string, GENRE string, TWITCH_GAME_ID string, DAY date, "
+    "AVG_PLAYER_COUNT decimal(12,2), MAX_PLAYER_COUNT bigint, AVG_VIEWER_COUNT decimal(12,2), MAX_VIEWER_COUNT bigint, OBSERVATION_COUNT bigint, "
+    "PRICE_FINAL decimal(10,2), PRICE_INITIAL decimal(10,2), DISCOUNT_PERCENT smallint, CURRENCY string, COLLECTED_AT timestamp"
+)
+
+
+def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the four tables into a new folder and return all their rows, each with its table's name."""
+    out_root = fresh_folder(spark, "staging")
+    rows = spark.createDataFrame([], STAGED_DDL)
+    schema = rows.schema
+    for name in stage_silver(spark, folder, out_root):
+        rows = rows.unionByName(spark.read.parquet(os.path.join(out_root, name)).withColumn("TABLE_NAME", F.lit(name)), allowMissingColumns=True)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def gold_tables(p: Platform) -> dict[str, DataFrame]:
     return {
         "dim_games": p.dim,

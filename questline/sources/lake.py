@@ -11,6 +11,7 @@ writer per table is assumed.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from questline.session import checkpoint_root
 
 
+REPLACED = ".replaced-"
+
+
 @dataclass
 class WriteReport:
     written: int = 0
@@ -36,13 +40,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
+    """The table at ``path``, or None when no rows have been written there yet.
+
+    A table that exists but cannot be read raises, and so does one whose
+    replacement was interrupted: taking it for a new table would lose its rows.
+    """
     if not path_exists(spark, path):
+        if _siblings(spark, path + REPLACED):
+            raise FileNotFoundError(f"{path} was being replaced; rename its last {REPLACED} copy back")
         return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a write of no rows leaves a folder without data files
+            return None
+        raise
+
+
+def _siblings(spark: SparkSession, prefix: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(prefix + "*")
+    return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(old).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(path(old), path(new)):
+        raise OSError(f"cannot rename {old} to {new}")
 
 
 def touched_values(df: DataFrame, column: str) -> list:
@@ -53,6 +78,8 @@ def touched_values(df: DataFrame, column: str) -> list:
 def _write(df: DataFrame, path: str, mode: str, partition_by: str | list[str] | None) -> None:
     w = df.write.mode(mode)
     if partition_by:
+        # said on each write: a session that overwrites statically would delete the other partitions
+        w = w.option("partitionOverwriteMode", "dynamic")
         w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     w.parquet(path)
 
@@ -125,9 +152,16 @@ def merge_table(
 
 
 def overwrite_table(spark: SparkSession, path: str, df: DataFrame, partition_by: str | None = None) -> int:
-    """Replace a table with ``df`` (checkpointed first, so ``df`` may read ``path``)."""
-    checkpoint_root(spark)
-    frozen = df.checkpoint(eager=True)
+    """Replace a table with ``df``, which may read ``path``.
+
+    The new table is written beside the old one and takes its name when it is
+    complete, so a failed write leaves the old one. That one stays beside it
+    under a name of its own, for readers that still use it.
+    """
     obs = Observation("overwrite")
-    _write(frozen.observe(obs, F.count(F.lit(1)).alias("rows")), path, "overwrite", partition_by)
+    stamp = time.time_ns()
+    _write(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{path}.new-{stamp}", "error", partition_by)
+    if path_exists(spark, path):
+        _rename(spark, path, f"{path}{REPLACED}{stamp}")
+    _rename(spark, f"{path}.new-{stamp}", path)
     return obs.get["rows"]

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 RUN_EVENT_DDL = (
     "event_id bigint, run_id bigint, component string, status string, event_at timestamp, "
-    "records_in int, records_written int, error_message string"
+    "records_in bigint, records_written bigint, error_message string"
 )
 ERROR_CHARS = 2000
 

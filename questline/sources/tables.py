@@ -22,6 +22,7 @@ INPUT_TABLES = (
     "dim_games",
     "run_events",
     "metric_readings",
+    "warehouse_metering",
 )
 
 
@@ -29,6 +30,11 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The table's path for ``readStream``, which takes a single file only from a pattern."""
+    return os.path.join(folder, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazily read one input table."""
     return spark.read.parquet(table_path(folder, name))

@@ -102,7 +102,6 @@ def run_alert_stream(
     spark: SparkSession,
     source: str,
     out_root: str,
-    file_glob: str | None = None,
     files_per_batch: int = 1,
 ):
     """Run the alert engine over reading files as a stream, draining what is available.
@@ -110,10 +109,7 @@ def run_alert_stream(
     Returns the path of the incident change log (read it with ``incidents_from_log``).
     """
     incidents_path = os.path.join(out_root, "incident_changes")
-    reader = spark.readStream.schema(READING_DDL).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    readings = reader.parquet(source)
+    readings = spark.readStream.schema(READING_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         log_incident_changes(spark, incidents_path, df)

@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questline.operators import events
-from questline.sources.lake import append_new, merge_table, read_or_none
+from questline.sources.lake import append_new, merge_table, read_or_none, touched_values
 from questline.session import checkpoint_root
 from questline.sources.runlog import RunLog
 from questline.sources.topics import MESSAGE_DDL
 
 CONSUMER_COMPONENT = "kafka_to_postgres"
 BATCH_FILES = 64
+STORED_KEY = ["steam_appid", "collected_at"]
+SENT_ORDER = ["ingested_at", "kafka_partition", "kafka_offset"]
 BATCH_OFFSETS = 50_000
 DAILY_STATS_DDL = (
     "steam_appid bigint, day date, total bigint, samples bigint, max_player_count bigint, min_player_count bigint"
@@ -57,12 +59,10 @@ def message_stream(
     source: str,
     kafka_options: dict[str, str] | None = None,
     files_per_batch: int = BATCH_FILES,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """The topic as a streaming DataFrame with Kafka's columns.
 
-    ``source`` is a folder of Parquet message files; ``file_glob`` restricts
-    which files of the folder belong to the topic.
+    ``source`` is a folder of Parquet message files, or a pattern for files or folders.
     """
     if kafka_options is not None:
         opts = {"maxOffsetsPerTrigger": str(BATCH_OFFSETS), **kafka_options}
@@ -75,10 +75,7 @@ def message_stream(
             F.col("value").cast("string").alias("value"),
             "timestamp",
         )
-    reader = spark.readStream.schema(MESSAGE_DDL).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source)
+    return spark.readStream.schema(MESSAGE_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def refresh_daily_stats(spark: SparkSession, paths: IngestPaths, touched: DataFrame) -> None:
@@ -108,6 +105,28 @@ def refresh_daily_stats(spark: SparkSession, paths: IngestPaths, touched: DataFr
     )
 
 
+def replace_later(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Let messages that were sent before the stored one of their key take its place.
+
+    Topics seldom deliver out of order across batches, so the days of the batch are
+    searched first, and only days with such a message are written again.
+    """
+    stored = read_or_none(spark, path)
+    if stored is None:
+        return
+    order = F.struct(*SENT_ORDER)
+    known = stored.filter(F.col("day").isin(touched_values(rows, "day"))).select(*STORED_KEY, order.alias("_stored"))
+    earlier = rows.join(known, STORED_KEY).filter(order < F.col("_stored")).drop("_stored").checkpoint(eager=True)
+    if earlier.isEmpty():
+        return
+
+    def first(current: DataFrame, incoming: DataFrame) -> DataFrame:
+        kept = current.join(incoming.select(*STORED_KEY), STORED_KEY, "left_anti").withColumn("_change", F.lit("kept"))
+        return kept.unionByName(incoming.withColumn("_change", F.lit("updated")))
+
+    merge_table(spark, path, earlier, STORED_KEY, first, partition_by="day", check_unique=False)
+
+
 def ingest_batch(spark: SparkSession, batch: DataFrame, mapping: DataFrame, paths: IngestPaths, with_stats: bool = False) -> dict[str, int]:
     """Validate, quarantine and store one micro-batch; return its counters."""
     checkpoint_root(spark)
@@ -123,7 +142,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, mapping: DataFrame, path
     written = 0
     for target in (events.PLAYER_TARGET, events.VIEWER_TARGET):
         part = rows.filter(F.col("target") == target).drop("target")
-        r = append_new(spark, paths.target(target), part, ["steam_appid", "collected_at"], "day", prune_on="day")
+        replace_later(spark, paths.target(target), part)
+        r = append_new(spark, paths.target(target), part, STORED_KEY, "day", prune_on="day")
         written += r.written
     if with_stats and read_or_none(spark, paths.players) is not None:
         touched = rows.filter(F.col("target") == events.PLAYER_TARGET).select("steam_appid", "day").distinct()
@@ -140,7 +160,6 @@ def run_ingestion(
     with_stats: bool = False,
     files_per_batch: int = BATCH_FILES,
     kafka_options: dict[str, str] | None = None,
-    file_glob: str | None = None,
 ):
     """Start the ingestion stream; with ``drain`` process what is available, then stop.
 
@@ -159,7 +178,7 @@ def run_ingestion(
         log.finish(run_id, CONSUMER_COMPONENT, True, records_in=counts["read"], records_written=counts["written"])
 
     writer = (
-        message_stream(spark, source, kafka_options, files_per_batch, file_glob)
+        message_stream(spark, source, kafka_options, files_per_batch)
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", paths.checkpoint)
     )
@@ -196,7 +215,9 @@ def daily_stats_table(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The maintained daily player statistics with exact half-up means."""
     from questline.functions.numeric import half_up_mean
 
-    df = spark.read.parquet(paths.daily_stats)
+    df = read_or_none(spark, paths.daily_stats)
+    if df is None:
+        df = spark.createDataFrame([], DAILY_STATS_DDL)
     return df.select(
         "steam_appid",
         "day",

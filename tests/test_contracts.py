@@ -77,8 +77,8 @@ def test_usage_by_warehouse(spark):
     m = spark.createDataFrame(rows, "warehouse_name string, start_time timestamp, credits_used double")
     out = quality.usage_by_warehouse(m).collect()
     assert [(r["warehouse_name"], r["credits"], r["first_day"], r["last_day"]) for r in out] == [
-        ("WH_A", Decimal("1.1235"), dt.date(2026, 8, 20), dt.date(2026, 8, 31)),
-        ("WH_B", Decimal("0.5000"), dt.date(2026, 8, 25), dt.date(2026, 8, 25))]
+        ("WH_A", 1.1235, dt.date(2026, 8, 20), dt.date(2026, 8, 31)),
+        ("WH_B", 0.5, dt.date(2026, 8, 25), dt.date(2026, 8, 25))]
 
 
 def test_stage_silver_writes_empty_sets(spark, data_dir, scratch):

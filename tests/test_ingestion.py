@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from questline.operators import events
 from questline.sources.topics import MESSAGE_DDL
+from questline.sources.tables import stream_path
 from questline.streaming.ingest import IngestPaths, run_ingestion, stored_table
 
 MAPPING_DDL = (
@@ -126,7 +127,7 @@ def test_platform_reads_written_silver(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     derived = Platform(spark, folder)
     paths = IngestPaths(os.path.join(scratch, "silver"))
-    run_ingestion(spark, folder, derived.mapping, paths, file_glob="topic_messages*.parquet")
+    run_ingestion(spark, stream_path(folder, "topic_messages"), derived.mapping, paths)
     written = Platform(spark, folder, silver=paths.root)
     cols = ["steam_appid", "day", "avg_player_count", "max_player_count", "min_player_count", "samples"]
     assert sorted(written.player_figures.select(*cols).collect()) == sorted(derived.player_figures.select(*cols).collect())
