@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questline.session import checkpoint_root
+from questline.llm.stored import stored
 from questline.sources.tables import read_table
 
 CORE_WORDS = 500
@@ -188,17 +188,16 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     its one token is the end.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     rows = docs.select(F.col(key).alias("doc"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
     texts = rows.filter("training").select("text")
-    counts = word_counts(texts).checkpoint()
+    counts = stored(word_counts(texts), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     core = [bytes(r["word"]) for r in counts.filter(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(CORE_WORDS).collect()]
     bigrams = core_bigrams(texts, core)
     of = exchange(bigrams)
     fixed = spark.createDataFrame([(w, int(c)) for w, c in zip([*core, END], [*of[:-2], CLASSES])], "word binary, class bigint")
     vocabulary = counts.join(word_classes(texts, core, of, bigrams).unionByName(fixed), "word", "left")
-    vocabulary = vocabulary.select("word", "n", F.coalesce("class", F.lit(0)).alias("class")).checkpoint()
+    vocabulary = stored(vocabulary.select("word", "n", F.coalesce("class", F.lit(0)).alias("class")), "word-classes")
 
     sizes, kinds = np.zeros(CLASSES + 1), np.zeros(CLASSES + 1)
     for r in vocabulary.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect():
@@ -225,7 +224,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("doc"), F.lit(chunks)))
     needed = dealt.groupBy("chunk").applyInArrow(_chunk_words, "chunk bigint, word binary").join(vocabulary, "word")
     schema = f"doc {dict(rows.dtypes)['doc']}, training boolean, n_tokens bigint, n_known bigint, base_score double, words double, classes binary"
-    encoded = dealt.groupBy("chunk").cogroup(needed.select("chunk", "word", "n", "class").groupBy("chunk")).applyInArrow(encode, schema).checkpoint()
+    encoded = dealt.groupBy("chunk").cogroup(needed.select("chunk", "word", "n", "class").groupBy("chunk")).applyInArrow(encode, schema)
+    encoded = stored(encoded, "word-sequences")
 
     step = _transitions(encoded.filter("training").select("classes"))
     unseen = np.log10(np.maximum(step @ (DISCOUNT * kinds / sizes), 1e-12))
