@@ -203,6 +203,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: list[int] | None
     keep = None if wanted is None else np.array(wanted, dtype=np.int64)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoders.clear()  # a worker that has turned to reading has no more use for its words
         store, path = fs.FileSystem.from_uri(source + "/files")
         for batch in batches:
             for file, start in zip(batch.column("file").to_pylist(), batch.column("start").to_pylist()):
