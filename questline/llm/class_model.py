@@ -115,7 +115,7 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS)
             old = between[places, places]
             gain = gain[:classes] - _entropy(old + before[:classes]) - _entropy(old + after[:classes]) + _entropy(old)
             gain += _entropy(old + before[:classes] + after[:classes] + itself)
-            rows, columns = between.sum(axis=1)[:classes], between.sum(axis=0)[:classes]
+            rows, columns = between.sum(axis=1)[:classes] + before[:classes], between.sum(axis=0)[:classes] + after[:classes]
             gain -= _entropy(rows + after.sum() + itself) - _entropy(rows) + _entropy(columns + before.sum() + itself) - _entropy(columns)
             new = int(gain.argmax()) if gain.max() > gain[own] + 1e-6 else own
             between[:, new] += before

@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from questline.llm.byte_ranks import Ranks, window_owners
-from questline.session import checkpoint_root
+from questline.llm.byte_ranks import BASE, Ranks, window_owners
+from questline.llm.stored import stored
 from questline.sources.tables import read_table
 
 LENGTH = 200
@@ -57,7 +57,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     Keys must be unique. Strings are judged on the texts as given, and a null
     text is empty. Cuts may fall inside a character, so what is kept are bytes.
     """
-    checkpoint_root(docs.sparkSession)
     half = length // 2
     rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     kind = dict(rows.dtypes)["doc"]
@@ -74,9 +73,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     runs = rows.mapInArrow(find_runs, f"doc {kind}, start bigint, count bigint, owner bigint, stretch bigint")  # made twice: ranking costs less than keeping a row per run
     one = F.min(F.struct("doc", "start", "count")).alias("one")
+    alike = Window.partitionBy("owner")
     stretches = runs.groupBy("owner", "stretch").agg(F.count(F.lit(1)).alias("n"), one)
-    owners = stretches.groupBy("owner").agg(F.sum("n").alias("all"), F.min("n").alias("least")).filter("all > 1")
-    common = stretches.join(owners, "owner").select("stretch", "n", "one", "least").checkpoint()
+    owned = stretches.withColumn("all", F.sum("n").over(alike)).withColumn("least", F.min("n").over(alike))
+    common = stored(owned.filter("all > 1").select("stretch", "n", "one", "least"), "repeats")
     whole = runs.join(common.filter("n > 1").select("stretch"), "stretch", "left_semi").select("doc", "start", "count")
 
     edges = common.filter("least = 1").select("one.doc", F.struct("one.start", "one.count", (F.col("n") == 1).alias("open")).alias("run"))
@@ -86,15 +86,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         for batch in batches:
             for doc, text, found in zip(batch.column("doc"), batch.column("text"), batch.column("runs")):
                 data = _bytes(text)
+                if not found.is_valid:
+                    continue
                 parts = [(r["start"] + np.arange(r["count"]), np.full(r["count"], r["open"])) for r in found.as_py()]
                 at, open_ = (np.concatenate(x) for x in zip(*parts))
                 ranks = Ranks(data)
-                first, second = (ranks.some(at + shift, np.full(len(at), size)).view(np.int64) for shift, size in ((0, half), (half, length - half)))
-                yield pa.RecordBatch.from_arrays([pa.repeat(doc, len(at)), pa.array(at), pa.array(open_), pa.array(first), pa.array(second)], ["doc", "start", "open", "first", "second"])
-
-    pairs = rows.join(edges, "doc").mapInArrow(rank_pairs, f"doc {kind}, start bigint, open boolean, first bigint, second bigint")
-    same = Window.partitionBy("first", "second")
-    single = pairs.withColumn("n", F.count(F.lit(1)).over(same)).filter("n > 1 and open").select("doc", "start", F.lit(1).cast("bigint").alias("count"))
+                first, second = (ranks.some(at + shift, np.full(len(at), size)) for shift, size in ((0, half), (half, length - half)))
+                pair = (first * BASE ^ second).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.repeat(doc, len(at)), pa.array(np.where(open_, at, -1)), pa.array(pair)], ["doc", "start", "pair"])
+
+    # joined like the last step below, so that both share one shuffle of the texts
+    pairs = rows.join(edges, "doc", "left").mapInArrow(rank_pairs, f"doc {kind}, start bigint, pair bigint")
+    same = Window.partitionBy("pair")
+    single = pairs.withColumn("n", F.count(F.lit(1)).over(same)).filter("n > 1 and start >= 0").select("doc", "start", F.lit(1).cast("bigint").alias("count"))
 
     spans = whole.unionByName(single).groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
