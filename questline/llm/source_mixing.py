@@ -141,7 +141,11 @@ def draw_shard(shard: int, shards: int, slots: np.ndarray, shard_slots: int, see
 
 
 def mix_slots(spark: SparkSession, plan: list[Source], shard_slots: int = SHARD_SLOTS, seed: int = SEED) -> DataFrame:
-    """``slot, source_no, block``: the block of each slot of the mix."""
+    """``slot, source_no, block``: the block of each slot of the mix.
+
+    Spark sees only the few rows of shards behind it, so joins need a hint not to
+    broadcast it.
+    """
     slots = np.array([s.slots for s in plan], dtype=np.int64)
     blocks = [s.blocks for s in plan]
     shards = -(-int(slots.sum()) // shard_slots) if len(plan) else 0
@@ -209,7 +213,7 @@ def words_taken(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     end = F.col("start") + F.col("size")
     parts = packing.docs.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)))))
     overlap = F.least(end, (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
-    taken = parts.join(uses, ["source_no", "block"], "left").groupBy("doc", "source_no", "size", "start").agg(F.coalesce(F.sum(overlap * F.col("uses")), F.lit(0)).alias("taken"))
+    taken = parts.join(uses.hint("merge"), ["source_no", "block"], "left").groupBy("doc", "source_no", "size", "start").agg(F.coalesce(F.sum(overlap * F.col("uses")), F.lit(0)).alias("taken"))
     return taken.join(F.broadcast(known), "source_no").select(F.col("doc").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
@@ -244,7 +248,7 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     piece = F.struct("part.start", "part.text", "lang")
     blocks = parts.groupBy("source_no", F.col("part.block").alias("block")).agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
     text = F.array_join(F.transform("pieces", lambda p: p["text"]), "\n")
-    slots = mix_slots(spark, packing.plan).join(blocks, ["source_no", "block"]).join(F.broadcast(names), "source_no")
+    slots = mix_slots(spark, packing.plan).hint("merge").join(blocks, ["source_no", "block"]).join(F.broadcast(names), "source_no")
     return slots.select(F.col("slot").alias("doc_id"), text.alias("text"), F.col("pieces")[0]["lang"].alias("lang"), "source", F.length(text).cast("bigint").alias("n_chars"))
 
 
