@@ -155,12 +155,13 @@ def automata(items: DataFrame, key: str = "item_id", text: str = "text", window:
     yield automaton
 
 
-MATCH = "struct<n_words: bigint, spans: array<struct<first: bigint, last: bigint>>, items: array<string>>"
+MATCH = "struct<n_words: bigint, spans: array<struct<first: bigint, last: bigint>>, items: array<string>, rest: string>"
 
 
 def matches(spark: SparkSession, text: Column, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> Column:
     """For each text its number of words, the merged spans of hit words (``last`` excluded) and the sorted ids of their items.
 
+    ``rest`` is the text without the spans, or null where none was found.
     Items without an id hit words but are not listed. A null text has no words.
     """
     blocks = [spark.sparkContext.broadcast(a) for a in automata(items, window=window, block_words=block_words)]
@@ -176,8 +177,10 @@ def matches(spark: SparkSession, text: Column, items: DataFrame, window: int = W
                 more, ids = block.value.match(words)
                 spans += more
                 found |= ids
-            rows.append({"n_words": len(words), "spans": [{"first": a, "last": b} for a, b in merged(spans)], "items": sorted(found)})
-        return pa.array(rows, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))), ("items", pa.list_(pa.string()))]))
+            spans = merged(spans)
+            rest = without_spans(t.as_py(), spans) if spans else None
+            rows.append({"n_words": len(words), "spans": [{"first": a, "last": b} for a, b in spans], "items": sorted(found), "rest": rest})
+        return pa.array(rows, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))), ("items", pa.list_(pa.string())), ("rest", pa.string())]))
 
     return match.asNondeterministic()(text)
 
@@ -196,26 +199,15 @@ def hit_words(match: Column) -> Column:
     return F.aggregate(match["spans"], F.lit(0).cast("bigint"), lambda n, s: n + s["last"] - s["first"])
 
 
-def without_spans(text: Column, spans: Column) -> Column:
+def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     """The text without the words of the spans and what stands between them."""
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for t, s in zip(texts, found):
-            if not t.is_valid or not s.is_valid or not len(s.as_py()):
-                out.append(t.as_py())
-                continue
-            data = t.as_py().encode()
-            places = [m.span() for m in WORD.finditer(data)]
-            kept, at = [], 0
-            for x in s.as_py():
-                kept.append(data[at : places[x["first"]][0]])
-                at = places[x["last"] - 1][1]
-            out.append(b"".join([*kept, data[at:]]).decode())
-        return pa.array(out, pa.string())
-
-    return cut(text, spans)
+    data = text.encode()
+    places = [m.span() for m in WORD.finditer(data)]
+    kept, at = [], 0
+    for first, last in spans:
+        kept.append(data[at : places[first][0]])
+        at = places[last - 1][1]
+    return b"".join([*kept, data[at:]]).decode()
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text", max_coverage: float = MAX_COVERAGE) -> DataFrame:
@@ -226,7 +218,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text", max_cov
     """
     found = docs.withColumn("_match", matches(docs.sparkSession, F.col(text), items))
     kept = found.filter(hit_words(F.col("_match")) <= F.col("_match.n_words") * max_coverage)
-    return kept.withColumn(text, without_spans(F.col(text), F.col("_match.spans"))).drop("_match")
+    return kept.withColumn(text, F.coalesce("_match.rest", text)).drop("_match")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
