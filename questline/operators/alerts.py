@@ -47,15 +47,64 @@ def rules_table(spark: SparkSession) -> DataFrame:
 
 def rule_evaluations(spark: SparkSession, readings: DataFrame) -> DataFrame:
     """One evaluation per reading of a known rule; ``fires`` when NULL or past the threshold."""
-    rules = rules_table(spark)
-    j = readings.join(rules, "regle")
-    past = (
-        F.when(F.col("comparaison") == ">", F.col("valeur") > F.col("seuil"))
-        .when(F.col("comparaison") == "<", F.col("valeur") < F.col("seuil"))
-        .otherwise(F.lit(False))
+    j = with_rule(readings)
+    return j.select("reading_id", "regle", "severite", "valeur", "seuil", "mesure_le", "fires")
+
+
+def with_rule(values: DataFrame) -> DataFrame:
+    """Add each row's rule and ``fires``; rows of unknown rules are dropped.
+
+    The rules are literals of the projection: a join would gather all readings under six keys.
+    """
+    terms = [
+        x
+        for regle, severite, comparaison, seuil in RULES
+        for x in (
+            F.lit(regle),
+            F.struct(F.lit(severite).alias("severite"), F.lit(comparaison).alias("comparaison"), F.lit(seuil).alias("seuil")),
+        )
+    ]
+    rows = values.withColumn("_rule", F.try_element_at(F.create_map(*terms), F.col("regle"))).filter(F.col("_rule").isNotNull())
+    past = F.when(F.col("_rule.comparaison") == ">", F.col("valeur") > F.col("_rule.seuil")).otherwise(F.col("valeur") < F.col("_rule.seuil"))
+    return rows.select("*", "_rule.*", (F.col("valeur").isNull() | past).alias("fires")).drop("_rule")
+
+
+def next_cycle(incidents: DataFrame, values: DataFrame, as_of: Column) -> DataFrame:
+    """What one further value per rule, measured at ``as_of``, does to the incidents.
+
+    ``action`` is ``nouvelle`` (opens), ``deja_ouverte`` (stays open), ``resolue``
+    (closes) or ``nominale``; ``open_since`` is when the incident still open began.
+    """
+    still_open = incidents.filter(F.col("resolue_le").isNull()).groupBy("regle").agg(F.min("declenchee_le").alias("_since"))
+    is_open = F.col("_since").isNotNull()
+    action = (
+        F.when(F.col("fires") & is_open, F.lit("deja_ouverte"))
+        .when(F.col("fires"), F.lit("nouvelle"))
+        .when(is_open, F.lit("resolue"))
+        .otherwise(F.lit("nominale"))
+    )
+    since = F.when(F.col("fires"), F.coalesce("_since", as_of))
+    return with_rule(values).join(still_open, "regle", "left").select(
+        "regle", "severite", "valeur", "fires", action.alias("action"), since.alias("open_since"), "seuil", "comparaison"
+    )
+
+
+def apply_cycle(incidents: DataFrame, cycle: DataFrame, as_of: Column) -> DataFrame:
+    """The incidents after ``next_cycle``: resolved ones closed at ``as_of``, new ones added."""
+    healed = cycle.filter(F.col("action") == "resolue").select("regle", F.lit(True).alias("_healed"))
+    closed = F.when(F.col("resolue_le").isNull() & F.col("_healed"), as_of).otherwise(F.col("resolue_le"))
+    kept = incidents.join(healed, "regle", "left").withColumn("resolue_le", closed).select(*INCIDENT_COLUMNS)
+    opened = cycle.filter(F.col("action") == "nouvelle").select(
+        incident_id(F.col("regle"), F.col("open_since")).alias("alerte_id"),
+        "regle",
+        "severite",
+        alert_message(F.col("regle"), F.col("valeur"), F.col("seuil"), F.col("comparaison")).alias("message"),
+        "valeur",
+        "seuil",
+        F.col("open_since").alias("declenchee_le"),
+        F.lit(None).cast("timestamp").alias("resolue_le"),
     )
-    fires = F.col("valeur").isNull() | past
-    return j.select("reading_id", "regle", "severite", "valeur", "seuil", "mesure_le", fires.alias("fires"))
+    return kept.unionByName(opened)
 
 
 def alert_message(regle: Column, valeur: Column, seuil: Column, comparaison: Column) -> Column:

@@ -291,6 +291,66 @@ def reject_reasons(archive: DataFrame) -> DataFrame:
     )
 
 
+def expiry(keep_days: dict[str, int], as_of: Column) -> Column:
+    """Whether an archived row is past the retention period of its source; sources without one are kept."""
+    expired = F.lit(False)
+    for source, days in keep_days.items():
+        limit = as_of - F.make_dt_interval(hours=F.lit(24 * days))
+        expired = F.when(F.col("source") == source, F.col("collecte_le") < limit).otherwise(expired)
+    return expired
+
+
+def retention_volumes(archive: DataFrame, expired: Column, by: list[str]) -> DataFrame:
+    """Rows and payload bytes that expire and that stay, per ``by``."""
+    rows = archive.select(*by, "collecte_le", expired.alias("_old"), F.coalesce(F.octet_length("charge"), F.lit(0)).cast("bigint").alias("_size"))
+    none = F.lit(0).cast("bigint")
+    return rows.groupBy(*by).agg(
+        F.count_if("_old").alias("expired_rows"),
+        F.sum(F.when(F.col("_old"), F.col("_size")).otherwise(none)).alias("expired_bytes"),
+        F.count_if(~F.col("_old")).alias("kept_rows"),
+        F.sum(F.when(F.col("_old"), none).otherwise(F.col("_size"))).alias("kept_bytes"),
+        F.min(F.when(~F.col("_old"), F.col("collecte_le"))).alias("oldest_kept"),
+    )
+
+
+def panel_validity(mapping: DataFrame, archive: DataFrame, as_of: Column, recent_days: int = 7) -> DataFrame:
+    """How well each followed title's sources still answer, for titles withdrawn from sale.
+
+    One row per active title and Steam source, also without any call. ``rejects_since``
+    counts the unusable calls after the last usable one.
+    """
+    from questline.functions.numeric import half_up_ratio
+
+    key = ["source", "identifiant"]
+    calls = archive.filter(F.col("source").isin(PLAYERS, PRICES) & (F.col("collecte_le") <= as_of)).select(*key, "collecte_le", "exploitable")
+    last = calls.filter("exploitable").groupBy(*key).agg(F.max("collecte_le").alias("last_usable"))
+    recent = F.col("collecte_le") > as_of - F.make_dt_interval(days=F.lit(recent_days))
+    since = ~F.col("exploitable") & (F.col("last_usable").isNull() | (F.col("collecte_le") > F.col("last_usable")))
+    counts = calls.join(last, key, "left").groupBy(*key).agg(
+        F.count_if(recent).alias("recent_calls"),
+        F.count_if(recent & F.col("exploitable")).alias("_recent_usable"),
+        F.count_if(~recent).alias("_earlier_calls"),
+        F.count_if(~recent & F.col("exploitable")).alias("_earlier_usable"),
+        F.max("last_usable").alias("last_usable"),
+        F.count_if(since).alias("rejects_since"),
+    )
+    titles = mapping.filter("is_active").select(
+        "steam_appid", "unified_name", F.col("steam_appid").cast("string").alias("identifiant"),
+        F.explode(F.array(F.lit(PLAYERS), F.lit(PRICES))).alias("source"),
+    )
+    none = F.lit(0).cast("bigint")
+    return titles.join(counts, key, "left").select(
+        "steam_appid",
+        "unified_name",
+        "source",
+        F.coalesce("recent_calls", none).alias("recent_calls"),
+        half_up_ratio("_recent_usable", "recent_calls", 1, 5).alias("recent_usable_pct"),
+        half_up_ratio("_earlier_usable", "_earlier_calls", 1, 5).alias("earlier_usable_pct"),
+        "last_usable",
+        F.coalesce("rejects_since", none).alias("rejects_since"),
+    )
+
+
 def source_health(archive: DataFrame, as_of: Column) -> DataFrame:
     """Calls, usable rows, rejects, usable share and last call per source over 24 h."""
     from questline.functions.numeric import half_up_ratio

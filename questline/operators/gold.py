@@ -44,6 +44,7 @@ POPULARITY_COLUMNS = [
     "max_viewer_count",
 ]
 POPULARITY_KEY = ["game_id", "day"]
+MEASURES = ["avg_player_count", "max_player_count", "avg_viewer_count", "max_viewer_count"]
 PRICE_COLUMNS = [
     "price_id",
     "game_id",
@@ -223,11 +224,18 @@ def merge_popularity(current: DataFrame, incoming: DataFrame) -> DataFrame:
         current,
         incoming,
         POPULARITY_KEY,
-        ["avg_player_count", "max_player_count", "avg_viewer_count", "max_viewer_count"],
+        MEASURES,
         POPULARITY_COLUMNS,
     )
 
 
+def changed_popularity(current: DataFrame, facts: DataFrame) -> DataFrame:
+    """The rows of ``facts`` that ``current`` lacks or holds with another measure, with ``change``."""
+    old = current.select(*POPULARITY_KEY, F.struct(*MEASURES).alias("_old"))
+    change = F.when(F.col("_old").isNull(), F.lit("inserted")).when(~F.col("_old").eqNullSafe(F.struct(*MEASURES)), F.lit("updated"))
+    return facts.join(old, POPULARITY_KEY, "left").withColumn("change", change).filter("change IS NOT NULL").drop("_old")
+
+
 def merge_prices(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert on ``(game_id, store_id, collected_at)``; only price and flag change."""
     return upsert(current, incoming, PRICE_KEY, ["price", "promotion_flag"], PRICE_COLUMNS)

@@ -206,6 +206,26 @@ def silver_rules(table: str) -> dict[str, Column]:
     raise KeyError(table)
 
 
+def batch_rules(target: str) -> dict[str, Column]:
+    """Rules that a batch must meet before it is written to ``target``, one name per fault.
+
+    Event and price batches carry ``_known``: whether the title is in the id map.
+    """
+    if target == "reponses_brutes":
+        return {"reject_without_reason": F.col("exploitable") | F.col("motif_rejet").isNotNull()}
+    required, amounts = {
+        "player_count_events": (["player_count"], ["player_count"]),
+        "viewer_count_events": (["twitch_game_id", "viewer_count", "stream_count"], ["viewer_count", "stream_count"]),
+        "price_snapshots": (["price_final"], ["price_final", "price_initial"]),
+    }[target]
+    rules = {f"{c}_missing": F.col(c).isNotNull() for c in ["steam_appid", "collected_at", *required]}
+    rules["steam_appid_unknown"] = F.col("steam_appid").isNull() | F.col("_known")
+    rules |= {f"{c}_negative": F.col(c).isNull() | (F.col(c) >= 0) for c in amounts}
+    if target == "price_snapshots":
+        rules["discount_percent_range"] = F.col("discount_percent").isNull() | F.col("discount_percent").between(0, 100)
+    return rules
+
+
 def usage_by_warehouse(metering: DataFrame) -> DataFrame:
     """Credits (4 dp), first and last day per warehouse, largest consumer first.
 

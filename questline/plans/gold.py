@@ -15,16 +15,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questline.functions.time import as_date
-from questline.operators import analytics, gold, quality
+from questline.functions.time import as_date, as_timestamp
+from questline.operators import analytics, events, gold, quality, stats
 from questline.plans.platform import DEFAULT_AS_OF, Platform
 from questline.session import checkpoint_root, fresh_folder
-from questline.sources.lake import WriteReport, merge_table, overwrite_table, read_or_none
+from questline.sources.lake import WriteReport, merge_table, overwrite_table, read_or_none, touched_values
 from questline.sources.runlog import RunLog
+from questline.streaming.ingest import IngestPaths, ingest_batch, stored_table
 
 PROMOTION_COMPONENT = "snowpark_promotion"
 FIRST_DAY = "2026-03-01"
 LAST_DAY = "2026-03-31"
+LATE_CUTOFF = "2026-03-29T12:00:00+00:00"
 
 
 class GateError(RuntimeError):
@@ -166,9 +168,51 @@ def promote(
     return report
 
 
+def promote_late(spark: SparkSession, messages: DataFrame, mapping: DataFrame, silver: IngestPaths, paths: GoldPaths) -> DataFrame:
+    """Store ``messages`` and write only the popularity facts that they change; return those facts.
+
+    Only the days the messages report on are read, and only days with a changed
+    fact are written. A run repeated after a failure finishes what is missing.
+    """
+    log = RunLog(spark, paths.runs)
+    run_id = log.start(PROMOTION_COMPONENT)
+    try:
+        checkpoint_root(spark)
+        counts = ingest_batch(spark, messages, mapping, silver)
+        valid = events.valid_rows(events.validate(events.parse_messages(messages), mapping))
+        days = touched_values(valid.select(F.to_date("collected_at").alias("day")), "day")
+        stored = stored_table(spark, silver, days)
+        dim = spark.read.parquet(paths.dim_games)
+        facts = gold.popularity_facts(stats.daily_player_figures(stored), dim, stats.daily_viewer_figures(stored))
+        current = _read_popularity(spark, paths.popularity).filter(F.col("day").isin(days))
+        changed = gold.changed_popularity(current, facts).checkpoint(eager=True)
+        report = WriteReport()
+        if not changed.isEmpty():
+            report = merge_table(
+                spark, paths.popularity, changed.drop("change"), gold.POPULARITY_KEY, gold.merge_popularity, partition_by="day", check_unique=False
+            )
+    except Exception as exc:
+        log.finish(run_id, PROMOTION_COMPONENT, False, error=f"{type(exc).__name__}: {exc}")
+        raise
+    log.finish(run_id, PROMOTION_COMPONENT, True, records_in=counts["read"], records_written=report.inserted + report.updated)
+    return changed
+
+
 # ------------------------------------------------------------ queries (spark, folder)
 
 
+def promote_late_arrivals(spark: SparkSession, folder: str, cutoff: str = LATE_CUTOFF) -> DataFrame:
+    """Promote what had arrived by ``cutoff``, then bring in the messages that came later."""
+    root = fresh_folder(spark, "late")
+    silver, paths = IngestPaths(os.path.join(root, "silver")), GoldPaths(os.path.join(root, "gold"))
+    p = Platform(spark, folder, silver=silver.root)
+    messages, limit = p.tables.topic_messages, as_timestamp(cutoff)
+    ingest_batch(spark, messages.filter(F.col("timestamp") < limit), p.mapping, silver)
+    promote(spark, p, paths, strict=False)
+    changed = promote_late(spark, messages.filter(F.col("timestamp") >= limit), p.mapping, silver, paths)
+    return changed.select("game_id", "steam_appid", "day", "change", *gold.MEASURES)
+
+
 def promote_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Run the promotion over all history into a new Gold folder; return the popularity fact.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from questline.operators import alerts, events, monitoring, quality, stats
 from questline.plans.platform import DEFAULT_AS_OF, Platform
-from questline.session import fresh_folder
+from questline.session import checkpoint_root, fresh_folder
 from questline.sources.lake import overwrite_table, read_or_none
 from questline.sources.tables import stream_path
 from questline.sources.runlog import RunLog
@@ -174,11 +174,16 @@ def send_notifications(spark: SparkSession, folder: str, out_root: str, deliver)
     Receipts live under ``out_root/receipts``; the next run reads them, so a
     failed delivery is pending again and a delivered one is never resent.
     """
+    return deliver_pending(spark, incidents(spark, folder), out_root, deliver)
+
+
+def deliver_pending(spark: SparkSession, rows: DataFrame, out_root: str, deliver) -> int:
+    """``send_notifications`` for given incidents."""
     log = RunLog(spark, os.path.join(out_root, "run_events"))
     run_id = log.start(NOTIFIER_COMPONENT)
     receipts_path = os.path.join(out_root, "receipts")
     receipts = read_or_none(spark, receipts_path)
-    outbox = alerts.notification_outbox(incidents(spark, folder), receipts)
+    outbox = alerts.notification_outbox(rows, receipts)
     delivered = deliver(outbox)
     stamps = alerts.stamp_deliveries(outbox, delivered, F.current_timestamp())
     stamps = stamps.checkpoint(eager=True)
@@ -233,3 +238,43 @@ def send_heartbeat(spark: SparkSession, folder: str, out_root: str, deliver, as_
 def usage_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Credits used by each warehouse, largest consumer first."""
     return quality.usage_by_warehouse(Platform(spark, folder).tables.warehouse_metering)
+
+
+def supervise(spark: SparkSession, folder: str, out_root: str, deliver, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One monitoring cycle at ``as_of``: measure, evaluate, update the incident table, notify.
+
+    Returns a row per rule. Open critical incidents make the logged run a failed one.
+    """
+    log = RunLog(spark, os.path.join(out_root, "run_events"))
+    run_id = log.start(ALERT_COMPONENT)
+    try:
+        p = Platform(spark, folder, as_of)
+        checkpoint_root(spark)
+        readings = p.tables.metric_readings.filter(F.col("mesure_le") <= p.as_of)
+        before = alerts.evaluate_alerts(spark, alerts.rule_evaluations(spark, readings)).checkpoint(eager=True)
+        cycle = alerts.next_cycle(before, supervision_metrics(spark, folder, as_of), p.as_of).checkpoint(eager=True)
+        table = os.path.join(out_root, "alertes")
+        overwrite_table(spark, table, alerts.apply_cycle(before, cycle, p.as_of))
+        deliver_pending(spark, spark.read.parquet(table), out_root, deliver)
+        opened, critical = cycle.agg(
+            F.count_if(F.col("action") == "nouvelle"),
+            F.count_if(F.col("open_since").isNotNull() & (F.col("severite") == alerts.CRITICAL)),
+        ).first()
+    except Exception as exc:
+        log.finish(run_id, ALERT_COMPONENT, False, error=f"{type(exc).__name__}: {exc}")
+        raise
+    error = f"{critical} critical incidents are open" if critical else None
+    log.finish(run_id, ALERT_COMPONENT, not critical, records_in=len(alerts.RULES), records_written=opened, error=error)
+    return cycle.select("regle", "severite", "valeur", "fires", "action", "open_since")
+
+
+def run_supervision_cycle(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """A monitoring cycle into a new folder, where notifications are written as a table."""
+    out = fresh_folder(spark, "supervision")
+
+    def write(outbox: DataFrame) -> DataFrame:
+        path = os.path.join(out, "notifications")
+        outbox.write.parquet(path)
+        return spark.read.schema(outbox.schema).parquet(path)
+
+    return supervise(spark, folder, out, write, as_of)

@@ -38,6 +38,8 @@ _PREFIXES = {
     "streaming_daily_player_stats": _EVENTS,
     "source_health": _ARCHIVE,
     "reject_reasons": _ARCHIVE,
+    "panel_validity": _ARCHIVE,
+    "apply_bronze_retention": _ARCHIVE,
     "replay_bronze": _ARCHIVE,
     "reconcile_bronze_silver": _EVENTS + _ARCHIVE,
     "freshness": _EVENTS + _ARCHIVE,

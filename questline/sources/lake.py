@@ -151,6 +151,26 @@ def merge_table(
     )
 
 
+def set_aside(spark: SparkSession, path: str, partitions: list[str]) -> str:
+    """Move whole partitions (``a=1/b=2``) out of a table into a new folder beside it, and return that folder.
+
+    No file is rewritten or deleted; the storage's own lifecycle rules can clear the folder.
+    """
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    aside = f"{path}.expired-{time.time_ns()}"
+    for part in partitions:
+        target = jpath(f"{aside}/{part}")
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target.getParent())
+        _rename(spark, f"{path}/{part}", f"{aside}/{part}")
+    return aside
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_by: list[str]) -> None:
+    """Overwrite the partitions that ``rows``, which may read ``path``, fall into."""
+    checkpoint_root(spark)
+    _write(rows.checkpoint(eager=True), path, "overwrite", partition_by)
+
+
 def overwrite_table(spark: SparkSession, path: str, df: DataFrame, partition_by: str | None = None) -> int:
     """Replace a table with ``df``, which may read ``path``.
 

@@ -192,12 +192,13 @@ def run_ingestion(
     return query
 
 
-def stored_table(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """Both event tables as one DataFrame with a ``target`` column."""
+def stored_table(spark: SparkSession, paths: IngestPaths, days: list | None = None) -> DataFrame:
+    """Both event tables, or their partitions of ``days``, as one DataFrame with a ``target`` column."""
     parts = []
     for target in (events.PLAYER_TARGET, events.VIEWER_TARGET):
         df = read_or_none(spark, paths.target(target))
         if df is not None:
+            df = df if days is None else df.filter(F.col("day").isin(days))
             parts.append(df.withColumn("target", F.lit(target)).select(*events.STORED_COLUMNS))
     if not parts:
         return spark.createDataFrame(
