@@ -222,15 +222,23 @@ def _pieces(block_words: int) -> Column:
 
     @F.arrow_udf("array<struct<block: bigint, start: bigint, text: string>>")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        rows = []
+        # flat columns: a batch of nested Python rows would take several times the memory of its texts
+        blocks: list[int] = []
+        begins: list[int] = []
+        pieces: list[bytes] = []
+        ends = [0]
         for t, start in zip(texts, starts.to_pylist()):
             data = t.as_py().encode() if t.is_valid else b""
             places = [m.start() for m in WORD.finditer(data)]
             first = -start % block_words
             cuts = sorted({0, *range(first, len(places), block_words)}) if places else []
             bounds = [places[c] if c else 0 for c in cuts] + [len(data)]
-            rows.append([{"block": (start + c) // block_words, "start": start + c, "text": data[a:b].decode()} for c, a, b in zip(cuts, bounds, bounds[1:])])
-        return pa.array(rows, pa.list_(pa.struct([("block", pa.int64()), ("start", pa.int64()), ("text", pa.string())])))
+            blocks += [(start + c) // block_words for c in cuts]
+            begins += [start + c for c in cuts]
+            pieces += [data[a:b] for a, b in zip(bounds, bounds[1:])]
+            ends.append(len(pieces))
+        parts = pa.StructArray.from_arrays([pa.array(blocks, pa.int64()), pa.array(begins, pa.int64()), pa.array(pieces, pa.binary()).cast(pa.string())], ["block", "start", "text"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts)
 
     return cut(F.col("with_text"), F.col("start"))
 
