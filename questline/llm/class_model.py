@@ -4,22 +4,24 @@ Every word belongs to one class; the probability of a word is that of its class
 after the class before, times that of the word in its class:
 
 * exchange clustering moves each of the ``CORE_WORDS`` commonest words to the
-  class that most raises the likelihood of their bigrams, until none moves. Its
-  input is a count matrix of fixed size, gathered from all training texts;
-* every other word then makes one such move: it joins the class that fits its
-  neighbours best, with each task's neighbours weighed together;
+  class that most raises the likelihood of their bigrams, until none moves. That
+  gives the classes to start from;
+* then all words move, the common ones too, in sweeps over all training texts.
+  A sweep counts the classes beside each word over the whole corpus before the
+  word joins the class that makes them likeliest. Sweeps end when they no longer
+  make the neighbours' classes more predictable;
 * a fixed discount on each word's count is what its class keeps for words never
   seen, which together count as one further word.
 
 The vocabulary grows with the corpus and is never broadcast. Documents are
-dealt into chunks, and each chunk is joined with the words that occur in it.
+dealt into chunks, which number their words, and words into buckets. A sweep
+sends what each chunk counted to the buckets, and the new classes back.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +34,15 @@ from questline.sources.tables import read_table
 CORE_WORDS = 500
 CLASSES = 32
 SWEEPS = 20
+LEAST_GAIN = 0.005  # share by which a sweep over all words must raise the information, or it is the last
 DISCOUNT = 0.5
 SMOOTHING = 0.1  # added to every class transition
-CHUNK_TOKENS = 4_000_000
-HELD_WORDS = 400_000  # words a task keeps before it passes them on
-VOTE_WORDS = 40_000  # words whose neighbours are counted at once
+CHUNK_CHARS = 24_000_000
+SLICE_WORDS = 40_000  # words whose neighbours are held as a full matrix at once
 END = b"\n"  # no word holds white space
 UNSEEN = 255
+OTHER, EDGE = CLASSES, CLASSES + 1  # beside a word: one without a class yet, the text's edge
+BESIDE = 2 * (CLASSES + 2)  # labels before a word, then labels after it
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -46,48 +50,139 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-    for batch in batches:
-        for text in batch.column("text"):
-            yield tokens(text.as_py())
+def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The arrays in a binary column, end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n`` over all of ``texts``, summed in the tasks first."""
+def _summed(rows: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of the integer arrays in the one binary column of ``rows``."""
+    size = int(np.prod(shape))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            for x in batch.column(0):
+                total += np.frombuffer(x.as_py(), dtype=np.int64)
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
+    out = np.zeros(size)
+    for r in rows.mapInArrow(add, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        out[r["cell"]] = r["n"]
+    return out.reshape(shape)
+
+
+def number_words(dealt: DataFrame, buckets: int) -> DataFrame:
+    """Each document as numbers of its chunk's words, and the words themselves by bucket.
+
+    The end is number 0; the others follow in the order of their buckets.
+    """
 
-        for words in _texts(batches):
-            found.update(words)
-            if len(found) > HELD_WORDS:
-                yield rows()
-                found.clear()
-        yield rows()
+    def number(chunk: pa.Table) -> pa.Table:
+        known, codes = {END: 0}, []
+        for t in chunk.column("text").to_pylist():
+            found = tokens(t)
+            codes.append(np.fromiter((known.setdefault(w, len(known)) for w in found), dtype=np.int32, count=len(found)))
+        names = list(known)[1:]
+        bucket = np.fromiter((zlib.crc32(w) % buckets for w in names), dtype=np.int64, count=len(names))
+        order = np.argsort(bucket, kind="stable")
+        code = np.zeros(len(known), dtype=np.int32)
+        code[order + 1] = np.arange(1, len(known))
+        codes = [code[c] for c in codes]
+        n = np.zeros(len(known), dtype=np.int64)
+        learned = [c for c, t in zip(codes, chunk.column("training").to_pylist()) if t]
+        if learned:
+            n += np.bincount(np.concatenate(learned), minlength=len(n))
+        filled, starts = np.unique(bucket[order], return_index=True)
+        parts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(names)]))
+        rows = len(codes)
+        return pa.table({
+            "chunk": pa.repeat(chunk.column("chunk")[0], rows + len(parts)),
+            "bucket": pa.array([None] * rows + filled.tolist(), pa.int64()),
+            "doc": pa.chunked_array([*chunk.column("doc").chunks, pa.nulls(len(parts), chunk.column("doc").type)]),
+            "training": pa.chunked_array([*chunk.column("training").chunks, pa.nulls(len(parts), pa.bool_())]),
+            "codes": pa.array([c.tobytes() for c in codes] + [None] * len(parts), pa.binary()),
+            "words": pa.array([None] * rows + [b" ".join([names[i] for i in order[a:b]]) for a, b in parts], pa.binary()),
+            "n": pa.array([None] * rows + [n[a + 1 : b + 1].tobytes() for a, b in parts], pa.binary()),
+        })
+
+    schema = f"chunk bigint, bucket bigint, doc {dict(dealt.dtypes)['doc']}, training boolean, codes binary, words binary, n binary"
+    return dealt.groupBy("chunk").applyInArrow(number, schema)
+
+
+def count_words(words: DataFrame) -> DataFrame:
+    """For each chunk's words their ``ids`` in the bucket, commonest first, and counts ``n`` over all training texts.
+
+    One further row a bucket, without a chunk, holds its commonest words.
+    """
 
-    return texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    def count(bucket: pa.Table) -> pa.Table:
+        known: dict[bytes, int] = {}
+        codes = []
+        for names in bucket.column("words").to_pylist():
+            found = names.split(b" ")
+            codes.append(np.fromiter((known.setdefault(w, len(known)) for w in found), dtype=np.int64, count=len(found)))
+        total = np.zeros(len(known), dtype=np.int64)
+        for at, n in zip(codes, bucket.column("n").to_pylist()):
+            total[at] += np.frombuffer(n, dtype=np.int64)
+        names, counts = list(known), total.tolist()
+        order = sorted(range(len(names)), key=lambda i: (-counts[i], names[i]))
+        place = np.empty(len(names), dtype=np.int32)
+        place[order] = np.arange(len(names))
+        top = [i for i in order[:CORE_WORDS] if counts[i]]
+        return pa.table({
+            "chunk": pa.array([*bucket.column("chunk").to_pylist(), None], pa.int64()),
+            "bucket": pa.repeat(bucket.column("bucket")[0], len(codes) + 1),
+            "ids": pa.array([*[place[at].tobytes() for at in codes], None], pa.binary()),
+            "n": pa.array([*[total[at].tobytes() for at in codes], total[top].tobytes()], pa.binary()),
+            "words": pa.array([None] * len(codes) + [b" ".join([names[i] for i in top])], pa.binary()),
+        })
+
+    return words.groupBy("bucket").applyInArrow(count, "chunk bigint, bucket bigint, ids binary, n binary, words binary")
+
+
+def commonest(counted: DataFrame) -> list[int]:
+    """The buckets of the ``CORE_WORDS`` commonest words, in order; within a bucket they are its first ids."""
+
+    def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.to_pylist():
+                n = np.frombuffer(r["n"], dtype=np.int64)
+                if len(n):
+                    yield pa.RecordBatch.from_arrays([pa.repeat(r["bucket"], len(n)), pa.array(r["words"].split(b" "), pa.binary()), pa.array(n)], ["bucket", "word", "n"])
 
+    tops = counted.filter("chunk is null").select("bucket", "words", "n").mapInArrow(flat, "bucket bigint, word binary, n bigint")
+    return [r["bucket"] for r in tops.orderBy(F.desc("n"), "word").limit(CORE_WORDS).collect()]
 
-def core_bigrams(texts: DataFrame, core: list[bytes]) -> np.ndarray:
-    """Counts of neighbours among the core words; the last two indices are other words and the text's edge."""
-    m = len(core)
-    index = {w: i for i, w in enumerate(core)} | {END: m + 1}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((m + 2) ** 2, dtype=np.int64)
-        for words in _texts(batches):
-            at = np.fromiter((index.get(w, m) for w in words), dtype=np.int64, count=len(words))
-            np.add.at(total, np.r_[m + 1, at[:-1]] * (m + 2) + at, 1)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+def _core_labels(words: pa.Table, core: dict[int, list[int]], other: int) -> list[np.ndarray]:
+    """For each row of ``words`` the labels of its core words, and ``other`` for the rest."""
+    found = []
+    for bucket, ids in zip(words.column("bucket").to_pylist(), words.column("ids").to_pylist()):
+        labels = np.array([*core.get(bucket, []), other])
+        found.append(labels[np.minimum(np.frombuffer(ids, dtype=np.int32), len(labels) - 1)])
+    return found
 
-    matrix = np.zeros((m + 2) ** 2)
-    for row in texts.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).collect():
-        matrix[row["cell"]] = row["n"]
-    return matrix.reshape(m + 2, m + 2)
+
+def _labels(words: pa.Table, core: dict[int, list[int]], other: int) -> list[np.ndarray]:
+    """The classes in each row of ``words``, or the labels of ``core`` where there are none yet."""
+    if words.column("classes").null_count:
+        return _core_labels(words, core, other)
+    return [np.frombuffer(c, dtype=np.uint8) for c in words.column("classes").to_pylist()]
+
+
+def label_bigrams(docs: DataFrame, words: DataFrame, labels: int, core: dict[int, list[int]]) -> np.ndarray:
+    """Counts of neighbouring labels; the last two indices are words without a label and the text's edge."""
+
+    def count(texts: pa.Table, known: pa.Table) -> pa.Table:
+        of = np.concatenate([[labels + 1], *_labels(known.sort_by("bucket"), core, labels)]).astype(np.int64)
+        at = of[_joined(texts.column("codes"), np.int32)]
+        total = np.bincount(np.r_[labels + 1, at[:-1]] * (labels + 2) + at, minlength=(labels + 2) ** 2)
+        return pa.table({"n": pa.array([total.tobytes()], pa.binary())})
+
+    cells = docs.groupBy("chunk").cogroup(words.select("chunk", "bucket", "ids", "classes").groupBy("chunk")).applyInArrow(count, "n binary")
+    return _summed(cells, (labels + 2, labels + 2))
 
 
 def _entropy(x: np.ndarray) -> np.ndarray:
@@ -128,56 +223,104 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS)
     return of
 
 
-def word_classes(texts: DataFrame, core: list[bytes], of: np.ndarray, bigrams: np.ndarray, classes: int = CLASSES) -> DataFrame:
-    """``word, class`` for all words of ``texts`` outside the core, by the classes of their core neighbours."""
-    member = np.eye(classes + 2)[of]
-    between = member.T @ bigrams @ member + SMOOTHING
-    follows = np.log(between / between.sum(axis=1, keepdims=True))
-    fit_before = (follows[:, :classes]).astype(np.float32)  # class before -> own class
-    fit_after = (follows[:classes].T - np.log(between.sum(axis=0) / between.sum())[:, None]).astype(np.float32)  # class after -> own class
-    other, edge = classes, classes + 1
-    index = {w: int(c) for w, c in zip(core, of)}
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
-        seen: list[np.ndarray] = []
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            word, before, after = np.concatenate(seen, axis=1) if seen else np.zeros((3, 0), dtype=np.int32)
-            order, names, k = np.argsort(word, kind="stable"), list(known), classes + 2
-            for low in range(0, len(names), VOTE_WORDS):
-                part = order[np.searchsorted(word, low, sorter=order) : np.searchsorted(word, low + VOTE_WORDS, sorter=order)]
-                some = names[low : low + VOTE_WORDS]
-                n, at = len(some), (word[part] - low) * k
-                left = np.bincount(at + before[part], minlength=n * k).reshape(n, k).astype(np.float32)
-                right = np.bincount(at + after[part], minlength=n * k).reshape(n, k).astype(np.float32)
-                left[:, other] = right[:, other] = 0  # a neighbour outside the core tells nothing
-                fit = left @ fit_before + right @ fit_after
-                weight = (fit.max(axis=1) - fit.mean(axis=1)).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([pa.array(some, pa.binary()), pa.array(fit.argmax(axis=1)), pa.array(weight)], ["word", "class", "weight"])
-
-        for words in _texts(batches):
-            words.pop()
-            at = np.fromiter((index.get(w, other) for w in words), dtype=np.int64, count=len(words))
-            rare = np.flatnonzero(at == other)
-            if len(rare):
-                padded = np.r_[edge, at, edge]
-                codes = np.fromiter((known.setdefault(words[i], len(known)) for i in rare.tolist()), dtype=np.int64, count=len(rare))
-                seen.append(np.stack([codes, padded[rare], padded[rare + 2]]).astype(np.int32))
-            if len(known) > HELD_WORDS:
-                yield from rows()
-                known.clear()
-                seen.clear()
-        yield from rows()
-
-    votes = texts.mapInArrow(vote, "word binary, class bigint, weight double")
-    summed = votes.groupBy("word", "class").agg(F.sum("weight").alias("weight"))
-    return summed.groupBy("word").agg(F.max_by("class", F.struct("weight", "class")).alias("class"))
-
-
-def _chunk_words(chunk: pa.Table) -> pa.Table:
-    words = set(chain.from_iterable(map(tokens, chunk.column("text").to_pylist())))
-    return pa.table({"chunk": pa.repeat(chunk.column("chunk")[0], len(words)), "word": pa.array(words, pa.binary())})
+def neighbour_classes(docs: DataFrame, words: DataFrame, core: dict[int, list[int]]) -> DataFrame:
+    """How often each label stands before and after each word, by chunk and bucket.
+
+    ``cells`` are places in a matrix of the row's words by ``BESIDE``, ``times``
+    their counts. Where ``words`` has no classes yet, those of ``core`` hold.
+    """
+
+    def count(texts: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("bucket")
+        classes = _labels(known, core, OTHER)
+        starts = np.cumsum([1, *map(len, classes)])
+        codes = _joined(texts.column("codes"), np.int32)
+        label = np.concatenate([[EDGE], *classes]).astype(np.int64)[codes]
+        at = np.flatnonzero(codes)  # every text ends with 0
+        row = codes[at].astype(np.int64) * BESIDE
+        cells, times = np.unique(np.r_[row + np.r_[EDGE, label][at], row + BESIDE // 2 + label[at + 1]], return_counts=True)
+        cut = np.searchsorted(cells, starts * BESIDE)
+        parts = list(zip(starts.tolist(), cut[:-1].tolist(), cut[1:].tolist()))
+        return known.select(["chunk", "bucket", "ids"]).append_column(
+            "cells", pa.array([(cells[a:b] - s * BESIDE).astype(np.int32).tobytes() for s, a, b in parts], pa.binary())
+        ).append_column("times", pa.array([times[a:b].astype(np.int32).tobytes() for _, a, b in parts], pa.binary()))
+
+    schema = "chunk bigint, bucket bigint, ids binary, cells binary, times binary"
+    return docs.groupBy("chunk").cogroup(words.select("chunk", "bucket", "ids", "classes").groupBy("chunk")).applyInArrow(count, schema)
+
+
+def choose_classes(counted: DataFrame, between: np.ndarray) -> DataFrame:
+    """Each word's likeliest class by its neighbours in all texts.
+
+    Words whose neighbours all lack a class are spread over the classes, so that
+    the next sweep can tell them apart.
+
+    ``between`` counts neighbouring labels. One further row a bucket, without a
+    chunk, has the tokens and then the words of each new class in ``totals``.
+    """
+    fit = np.stack([between[:, :CLASSES], between[:CLASSES].T]) + SMOOTHING
+    fit = np.log(fit / fit.sum(axis=1, keepdims=True)).reshape(BESIDE, CLASSES)
+
+    def choose(bucket: pa.Table) -> pa.Table:
+        ids = [np.frombuffer(x, dtype=np.int32) for x in bucket.column("ids").to_pylist()]
+        keys = []
+        for own, x in zip(ids, bucket.column("cells").to_pylist()):
+            word, label = np.divmod(np.frombuffer(x, dtype=np.int32), BESIDE)
+            keys.append(own[word].astype(np.int64) * BESIDE + label)
+        key, times = np.concatenate(keys), _joined(bucket.column("times"), np.int32)
+        size = 1 + max(int(x.max()) for x in ids)
+        classes, totals = np.full(size, UNSEEN, dtype=np.uint8), np.zeros((2, CLASSES))
+        for low in range(0, size, SLICE_WORDS):
+            high = min(size, low + SLICE_WORDS)
+            part = (key >= low * BESIDE) & (key < high * BESIDE)
+            seen = np.bincount(key[part] - low * BESIDE, weights=times[part], minlength=(high - low) * BESIDE).reshape(-1, BESIDE)
+            n = seen[:, : BESIDE // 2].sum(axis=1)
+            told = n + seen[:, BESIDE // 2 :].sum(axis=1) > seen[:, OTHER] + seen[:, BESIDE // 2 + OTHER]
+            best = np.where(told, (seen @ fit).argmax(axis=1), np.arange(low, high) % CLASSES)
+            classes[low:high] = np.where(n > 0, best, UNSEEN)
+            member = np.eye(CLASSES)[best]
+            totals += [n @ member, (n > 0) @ member]
+        return pa.table({
+            "chunk": pa.array([*bucket.column("chunk").to_pylist(), None], pa.int64()),
+            "bucket": pa.repeat(bucket.column("bucket")[0], len(ids) + 1),
+            "classes": pa.array([*[classes[x].tobytes() for x in ids], None], pa.binary()),
+            "totals": pa.array([None] * len(ids) + [totals.round().astype(np.int64).tobytes()], pa.binary()),
+        })
+
+    return counted.groupBy("bucket").applyInArrow(choose, "chunk bigint, bucket bigint, classes binary, totals binary")
+
+
+def _information(between: np.ndarray) -> float:
+    """What the class of a word tells about that of the next, in nats a word."""
+    total = between.sum()
+    told = _entropy(between).sum() - _entropy(between.sum(axis=0)).sum() - _entropy(between.sum(axis=1)).sum() + _entropy(total)
+    return float(told / max(1, total))
+
+
+def word_classes(docs: DataFrame, counted: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The words of each chunk with their classes, and the tokens and the words of each class."""
+    listed = counted.filter("chunk is not null").select("chunk", "bucket", "ids", "n")
+    words = listed.withColumn("classes", F.lit(None).cast("binary"))
+    buckets = commonest(counted)
+    places: dict[int, list[int]] = {}
+    for i, b in enumerate(buckets):
+        places.setdefault(b, []).append(i)
+    bigrams = label_bigrams(docs, words, len(buckets), places)
+    of = exchange(bigrams)
+    core = {b: of[at].tolist() for b, at in places.items()}
+    member = np.eye(CLASSES + 2)[of]
+    between, best = member.T @ bigrams @ member, -1.0
+    for _ in range(SWEEPS):
+        found = stored(choose_classes(neighbour_classes(docs, words, core), between), "word-classes")
+        moved = listed.hint("merge").join(found.select("chunk", "bucket", "classes"), ["chunk", "bucket"])
+        between = label_bigrams(docs, moved, CLASSES, core)
+        before, now = best, _information(between)
+        if now > before:
+            words, kept, best = moved, found, now
+        if before >= 0 and now <= before * (1 + LEAST_GAIN):
+            break
+    sizes, kinds = _summed(kept.filter("chunk is null").select("totals"), (2, CLASSES))
+    return words, sizes, kinds
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,44 +330,32 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     n_tokens, n_known, train_tokens, base_score, score``. A null text is empty:
     its one token is the end.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("doc"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
-    texts = rows.filter("training").select("text")
-    counts = stored(word_counts(texts), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    core = [bytes(r["word"]) for r in counts.filter(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(CORE_WORDS).collect()]
-    bigrams = core_bigrams(texts, core)
-    of = exchange(bigrams)
-    fixed = spark.createDataFrame([(w, int(c)) for w, c in zip([*core, END], [*of[:-2], CLASSES])], "word binary, class bigint")
-    vocabulary = counts.join(word_classes(texts, core, of, bigrams).unionByName(fixed), "word", "left")
-    vocabulary = stored(vocabulary.select("word", "n", F.coalesce("class", F.lit(0)).alias("class")), "word-classes")
-
-    sizes, kinds = np.zeros(CLASSES + 1), np.zeros(CLASSES + 1)
-    for r in vocabulary.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect():
-        sizes[r["class"]], kinds[r["class"]] = r["n"], r["kinds"]
-    kinds[CLASSES] = 0  # the end token is never unseen
-    sizes = np.maximum(sizes, 1)
-    base = lambda n: np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
-
-    def encode(chunk: pa.Table, words: pa.Table) -> pa.Table:
-        n, kind = words.column("n").to_numpy(), words.column("class").to_numpy()
-        lost = np.where(kind == CLASSES, 0, DISCOUNT)
-        known = dict(zip(words.column("word").to_pylist(), range(len(n))))
-        alone, inside = np.r_[base(n), base(0)], np.r_[np.log10((n - lost) / sizes[kind]), 0.0]
-        kind = np.r_[kind, UNSEEN].astype(np.uint8)
+    chars, ends = rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count_if("training")).first()
+    chunks = 1 + chars // CHUNK_CHARS
+    numbered = stored(number_words(rows.withColumn("chunk", F.pmod(F.xxhash64("doc"), F.lit(chunks))), chunks), "word-numbers")
+    texts = numbered.filter("bucket is null").select("chunk", "doc", "training", "codes")
+    counted = stored(count_words(numbered.filter("bucket is not null").select("chunk", "bucket", "words", "n")), "word-counts")
+    words, sizes, kinds = word_classes(texts.filter("training").select("chunk", "codes"), counted)
+    total, distinct = int(sizes.sum()) + ends, int(kinds.sum()) + (ends > 0)
+    sizes, kinds = np.maximum(np.r_[sizes, ends], 1), np.r_[kinds, 0]  # the end token is never unseen
+
+    def encode(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("bucket")
+        n, kind = np.r_[ends, _joined(known.column("n"), np.int64)], np.r_[np.uint8(CLASSES), _joined(known.column("classes"), np.uint8)]
+        seen, place = n > 0, np.minimum(kind, CLASSES)
+        kind = np.where(seen, kind, UNSEEN).astype(np.uint8)
+        alone = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
+        inside = np.where(seen, np.log10(np.maximum(n - np.where(place == CLASSES, 0, DISCOUNT), DISCOUNT) / sizes[place]), 0.0)
         out: dict[str, list] = {"n_tokens": [], "n_known": [], "base_score": [], "words": [], "classes": []}
-        for t in chunk.column("text").to_pylist():
-            found = tokens(t)
-            at = np.fromiter((known.get(w, -1) for w in found), dtype=np.int64, count=len(found))
-            for name, value in (("n_tokens", len(at)), ("n_known", int((at >= 0).sum())), ("base_score", alone[at].sum()), ("words", inside[at].sum()), ("classes", kind[at].tobytes())):
+        for codes in chunk.column("codes").to_pylist():
+            at = np.frombuffer(codes, dtype=np.int32)
+            for name, value in (("n_tokens", len(at)), ("n_known", int(seen[at].sum())), ("base_score", alone[at].sum()), ("words", inside[at].sum()), ("classes", kind[at].tobytes())):
                 out[name].append(value)
         return pa.table({"doc": chunk.column("doc"), "training": chunk.column("training"), **out})
 
-    chunks = max(1, -(-total // CHUNK_TOKENS))
-    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("doc"), F.lit(chunks)))
-    needed = dealt.groupBy("chunk").applyInArrow(_chunk_words, "chunk bigint, word binary").join(vocabulary, "word")
     schema = f"doc {dict(rows.dtypes)['doc']}, training boolean, n_tokens bigint, n_known bigint, base_score double, words double, classes binary"
-    encoded = dealt.groupBy("chunk").cogroup(needed.select("chunk", "word", "n", "class").groupBy("chunk")).applyInArrow(encode, schema)
+    encoded = texts.groupBy("chunk").cogroup(words.select("chunk", "bucket", "n", "classes").groupBy("chunk")).applyInArrow(encode, schema)
     encoded = stored(encoded, "word-sequences")
 
     step = _transitions(encoded.filter("training").select("classes"))

@@ -169,6 +169,22 @@ def test_scores_count_every_token(docs, texts):
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
 
 
+def test_words_far_from_common_ones_get_classes(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "CORE_WORDS", 2)
+    pick = random.Random(7)
+
+    def turns(n):  # made-up words: u and v take turns, and none stands beside a common word or an edge
+        return [f"{'uv'[i % 2]}{pick.randrange(20)}" for i in range(n)]
+
+    rows = [(i, " ".join(["k", "l", "open", *turns(20), "shut", "k", "l"])) for i in range(300)]
+    words = turns(20)
+    rows += [(1000, " ".join(["open", *words, "shut"])), (1001, " ".join(["open", *sorted(words), "shut"]))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = [{r["doc_id"]: r["score"] for r in class_model.score_texts(table.repartition(n), F.col("doc_id") < 1000).collect()} for n in (1, 7)]
+    assert found[0][1000] > found[0][1001] + 3
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_exchange_ends_where_no_single_move_helps():
     def likelihood(bigrams, of):
         member = np.eye(5)[of]
