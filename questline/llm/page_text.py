@@ -6,18 +6,20 @@ forms, comments and so on) are left out, and the text inside ``article`` or
 into one stream per host, and a suffix array finds stretches that recur on
 several pages: those are boilerplate, and what is unique to a page stays.
 
-Pages of a large host are dealt into groups of bounded size. Boilerplate recurs
-within each group as it does on the whole host.
+Pages of a large host are dealt into groups of bounded size, each with a suffix
+array of its own. The pages of a stretch are added up over all groups of the
+host, so the size of a host does not change what counts as boilerplate.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from questline.llm.url_rules import host_of
@@ -92,8 +94,8 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
     return blocks
 
 
-def repeated(tokens: np.ndarray, pages: np.ndarray, length: int = REPEAT_WORDS, min_pages: int = REPEAT_PAGES) -> np.ndarray:
-    """Which tokens lie in a stretch of ``length`` tokens found on at least ``min_pages`` pages.
+def stretches(tokens: np.ndarray, pages: np.ndarray, length: int = REPEAT_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where stretches of ``length`` tokens start, in sorted order, the number of each one's text, and the pages of each text.
 
     Suffixes are ranked by one token, then by pairs of ranks 1, 2, 4 ... apart;
     stretches never run from one page into the next.
@@ -113,21 +115,48 @@ def repeated(tokens: np.ndarray, pages: np.ndarray, length: int = REPEAT_WORDS,
     first = np.r_[True, rank[order][1:] != rank[order][:-1]][: len(order)]
     new_page = first | np.r_[True, pages[order][1:] != pages[order][:-1]][: len(order)]
     group = np.cumsum(first) - 1
-    common = order[np.bincount(group, weights=new_page)[group] >= min_pages] if len(order) else order
-    edges = np.zeros(n + 1, dtype=np.int64)
-    np.add.at(edges, common, 1)
-    np.add.at(edges, common + length, -1)
-    return np.cumsum(edges[:-1]) > 0
+    return order, group, np.bincount(group, weights=new_page).astype(np.int64)
 
 
-def without_repeats(pages: list[list[tuple[str, bool]]]) -> list[list[str]]:
-    """The blocks of each page, without the repeated words outside main elements."""
+def _stream(pages: list[list[tuple[str, bool]]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words outside main elements, then for each such word its number and its page."""
     known: dict[str, int] = {}
     tokens = [(known.setdefault(w, len(known)), p) for p, blocks in enumerate(pages) for text, main in blocks if not main for w in text.split(" ")]
-    if not tokens:
+    stream = np.array(tokens, dtype=np.int64).reshape(-1, 2)
+    return list(known), stream[:, 0], stream[:, 1]
+
+
+def fingerprints(words: list[str], tokens: np.ndarray, starts: np.ndarray, length: int = REPEAT_WORDS) -> np.ndarray:
+    """64-bit fingerprints of the stretches at ``starts``, the same in every group."""
+    each = np.array([int.from_bytes(blake2b(w.encode("utf-8", "replace"), digest_size=8).digest(), "little") for w in words], dtype=np.uint64)
+    found = np.zeros(len(starts), dtype=np.uint64)
+    for i in range(length):
+        found = found * np.uint64(0x9E3779B97F4A7C15) + each[tokens[starts + i]]
+    return found.view(np.int64)
+
+
+def page_counts(pages: list[list[tuple[str, bool]]]) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the stretches outside main elements, and on how many of ``pages`` each occurs."""
+    words, tokens, page = _stream(pages)
+    order, group, count = stretches(tokens, page)
+    return fingerprints(words, tokens, order[np.searchsorted(group, np.arange(len(count)))]), count
+
+
+def without_repeats(pages: list[list[tuple[str, bool]]], common: np.ndarray | None = None) -> list[list[str]]:
+    """The blocks of each page, without the repeated words outside main elements.
+
+    Repeated are the stretches with a fingerprint in ``common``, or without it
+    those on at least ``REPEAT_PAGES`` of ``pages``.
+    """
+    words, tokens, page = _stream(pages)
+    if not len(tokens):
         return [[text for text, _ in blocks] for blocks in pages]
-    stream = np.array(tokens, dtype=np.int64)
-    drop = iter(repeated(stream[:, 0], stream[:, 1]).tolist())
+    order, group, count = stretches(tokens, page)
+    starts = order[count[group] >= REPEAT_PAGES if common is None else np.isin(fingerprints(words, tokens, order), common)]
+    edges = np.zeros(len(tokens) + 1, dtype=np.int64)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + REPEAT_WORDS, -1)
+    drop = iter((np.cumsum(edges[:-1]) > 0).tolist())
     kept = [[text if main else " ".join([w for w in text.split(" ") if not next(drop)]) for text, main in blocks] for blocks in pages]
     return [[text for text in blocks if text] for blocks in kept]
 
@@ -140,14 +169,26 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(page).alias("html"), host_of(F.col(url)).alias("host"))
     sizes = rows.groupBy("host").agg(F.ceil((F.sum(F.coalesce(F.length("html"), F.lit(0))) + 1) / GROUP_CHARS).alias("groups"))
-    dealt = rows.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("key"), F.col("groups"))).drop("groups")
+    dealt = rows.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("key"), F.col("groups")))
+
+    def blocks(group: pa.Table) -> list[list[tuple[str, bool]]]:
+        return [page_blocks(x.as_py() or "") for x in group.column("html")]
+
+    def count(group: pa.Table) -> pa.Table:
+        whole = group.column("groups")[0].as_py() == 1  # counts its own pages when it is cleaned
+        found, n = page_counts([] if whole else blocks(group))
+        return pa.table({"host": pa.repeat(group.column("host")[0], len(n)), "part": pa.repeat(group.column("part")[0], len(n)), "stretch": found, "n": n})
 
-    def clean(group: pa.Table) -> pa.Table:
-        found = without_repeats([page_blocks(x.as_py() or "") for x in group.column("html")])
+    def clean(group: pa.Table, common: pa.Table) -> pa.Table:
+        whole = group.column("groups")[0].as_py() == 1
+        found = without_repeats(blocks(group), None if whole else common.column("stretch").to_numpy())
         return pa.table({"key": group.column("key"), "url": group.column("url"), "text": pa.array(["\n".join(b) for b in found], pa.string())})
 
+    counted = dealt.groupBy("host", "part").applyInArrow(count, "host string, part bigint, stretch bigint, n bigint")
+    pages_of = F.sum("n").over(Window.partitionBy("host", "stretch"))
+    common = counted.withColumn("pages", pages_of).filter(F.col("pages") >= REPEAT_PAGES).select("host", "part", "stretch")
     schema = f"key {dict(rows.dtypes)['key']}, url string, text string"
-    texts = dealt.groupBy("host", "part").applyInArrow(clean, schema)
+    texts = dealt.groupBy("host", "part").cogroup(common.groupBy("host", "part")).applyInArrow(clean, schema)
     return texts.select(F.col("key").alias(key), F.col("url").alias(url), "text", F.length("text").cast("bigint").alias("n_chars"))
 
 

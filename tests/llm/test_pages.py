@@ -24,6 +24,14 @@ def test_repeated_text_outside_articles_goes(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"own{i} words{i}\n{common}" for i in range(5)}
 
 
+def test_large_hosts_lose_the_same_boilerplate(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "GROUP_CHARS", 150)
+    notice, rare = "our office is closed on the first of may", "this text is on two pages only so it stays"
+    rows = [(i, f"http://h/{i}", f"<div>own{i} words{i}</div><div>{notice if i < 4 else rare if i < 6 else ''}</div>") for i in range(40)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"own{i} words{i}" + (f"\n{rare}" if i in (4, 5) else "") for i in range(40)}
+
+
 def test_url_verdicts(spark):
     want = {
         "https://EXAMPLE.org/en/1?x": ("example.org", "/en/1", "example.org/en/1", "block"),
