@@ -3,7 +3,9 @@
 A text is compressed once per language, each time with a dictionary of raw
 text in that language. The dictionary that shares most strings with the text
 gives the smallest frame, and its language is the prediction. When the two
-smallest frames are nearly as long as each other the text is rejected.
+smallest frames are nearly as long as each other the text is rejected: it is in
+none of the languages. Chance alone makes frames differ, by about the square
+root of their length, so the lead is measured against that.
 
 Before compression a text is lower-cased and each of its words is kept once,
 so that shouting and endless repetition do not hide the language.
@@ -31,7 +33,7 @@ SAMPLE_DOCS = 300
 DOC_CHARS = 4_000
 PROFILE_BYTES = 16_000
 LEVEL = 6
-MIN_MARGIN = 0.001
+MIN_LEAD = 0.6  # bytes over the square root of the frame: above most texts of a language left out, below those of learned ones
 
 
 def fit_profiles(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -79,8 +81,8 @@ def _compressors(profiles: tuple[tuple[str, bytes], ...]) -> list[zstandard.Zstd
     return made
 
 
-def classify(text: str, profiles: tuple[tuple[str, bytes], ...]) -> tuple[str, float]:
-    """The language whose dictionary compresses ``text`` best, and by what share it beats the next."""
+def classify(text: str, profiles: tuple[tuple[str, bytes], ...]) -> tuple[str, float, float]:
+    """The language whose dictionary compresses ``text`` best, by what share it beats the next, and by how much more than chance."""
     words = dict.fromkeys(text.lower().split())
     data = " ".join(words).encode() + b" "
     coders = _compressors(profiles)
@@ -90,26 +92,27 @@ def classify(text: str, profiles: tuple[tuple[str, bytes], ...]) -> tuple[str, f
         sizes = [sum(len(c.compress(p)) for p in parts) for c in coders]
     best = min(range(len(sizes)), key=sizes.__getitem__)
     rest = min((s for i, s in enumerate(sizes) if i != best), default=2 * sizes[best])
-    return profiles[best][0], (rest - sizes[best]) / rest
+    return profiles[best][0], (rest - sizes[best]) / rest, (rest - sizes[best]) / rest**0.5
 
 
-def identify(text: Column, profiles: dict[str, bytes], min_margin: float = MIN_MARGIN) -> Column:
+def identify(text: Column, profiles: dict[str, bytes], min_lead: float = MIN_LEAD) -> Column:
     """``struct<lang, score, accepted>`` for each text.
 
     ``score`` (0 to 1) is the share by which the best frame is smaller than the
-    next. A null text, one without a letter, or any text when no language has
+    next; ``accepted`` texts lead by ``min_lead`` times the square root of the
+    next frame's bytes. A null text, one without a letter, or any text when no language has
     been learned is ``und`` with score 0 and not accepted.
     """
     pairs = tuple(profiles.items())
 
     @F.arrow_udf("struct<lang: string, score: double, accepted: boolean>")
     def predict(lettered: pa.Array) -> pa.Array:
-        found = [classify(t.as_py(), pairs) if t.is_valid and pairs else (UNKNOWN, 0.0) for t in lettered]
+        found = [classify(t.as_py(), pairs) if t.is_valid and pairs else (UNKNOWN, 0.0, 0.0) for t in lettered]
         return pa.StructArray.from_arrays(
             [
                 pa.array([x[0] for x in found], pa.string()),
                 pa.array([x[1] for x in found], pa.float64()),
-                pa.array([x[0] != UNKNOWN and x[1] >= min_margin for x in found], pa.bool_()),
+                pa.array([x[0] != UNKNOWN and x[2] >= min_lead for x in found], pa.bool_()),
             ],
             ["lang", "score", "accepted"],
         )

@@ -206,6 +206,20 @@ def test_language_of_held_out_documents(spark, data_dir):
     assert np.mean([r["lang"] == r["lang_pred"] for r in rows]) > 0.97
 
 
+def test_texts_in_no_learned_language_are_rejected(spark):
+    pick = random.Random(3)
+
+    def language(letters):  # made-up words
+        return ["".join(pick.choices(letters, k=pick.randint(2, 7))) for _ in range(400)]
+
+    a, b, other = language("abcdeilnorst"), language("aefghkmnouwz"), language("aeijnopqtuvxy")
+    profiles = {"a": " ".join(a).encode() + b" ", "b": " ".join(b).encode() + b" "}
+    rows = [(kind, " ".join(pick.choices(words, k=n))) for kind, words in (("a", a), ("b", b), ("none", other)) for n in (8, 60, 200, 400) for _ in range(10)]
+    found = spark.createDataFrame(rows, "kind string, text string").select("kind", language_id.identify(F.col("text"), profiles).alias("x")).collect()
+    assert all(r["x"]["accepted"] and r["x"]["lang"] == r["kind"] for r in found if r["kind"] != "none")
+    assert sum(r["x"]["accepted"] for r in found if r["kind"] == "none") <= 4
+
+
 def test_texts_without_letters_have_no_language(spark):
     rows = spark.createDataFrame([("a", None), ("b", ""), ("c", "12 34 !"), ("d", "hello")], "k string, text string")
     found = {r["k"]: r["x"] for r in rows.select("k", language_id.identify(F.col("text"), {"en": b"hello world "}).alias("x")).collect()}
