@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
-    """``node, component``: every node of ``links`` with the smallest node it is connected to.
+    """``node, component``: every node of ``links`` but the smallest of each component, with that smallest node.
 
     Links are contracted towards stars around the smallest node: in turn, the
     larger neighbours of each node and then the node itself with its smaller
