@@ -32,8 +32,12 @@ def as_date(value: str | dt.date) -> Column:
 
 
 def iso_utc(col: Column) -> Column:
-    """ISO-8601 text with an explicit offset, e.g. ``2026-03-01T01:30:16+00:00`` (never ``Z``)."""
-    return F.date_format(col, "yyyy-MM-dd'T'HH:mm:ssxxx")
+    """ISO-8601 text with an explicit offset, e.g. ``2026-03-01T01:30:16+00:00`` (never ``Z``).
+
+    Microseconds are written where there are any, so that the text reads back as the same instant.
+    """
+    whole = F.unix_micros(col) % 1_000_000 == 0
+    return F.when(whole, F.date_format(col, "yyyy-MM-dd'T'HH:mm:ssxxx")).otherwise(F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"))
 
 
 def micros(col: Column) -> Column:

@@ -27,9 +27,12 @@ REASON_NO_PRICE_OVERVIEW = "aucun price_overview expose"
 REASON_NO_AUDIENCE_DATA = "champ data absent de la reponse"
 REASON_NO_FINAL_PRICE = "price_overview sans montant final"
 REASON_UNKNOWN_SOURCE = "source inconnue"
+REASON_OUT_OF_RANGE = "valeur hors de portee des tables"
 
 TRANSPORT_REASON_CHARS = 500
 STREAM_PAGE_SIZE = 100
+MOST_CENTS = 10**10 - 1  # decimal(10,2)
+MOST_PERCENT = 2**15 - 1  # smallint
 
 ARCHIVE_KEY = ["source", "identifiant", "collecte_le"]
 ARCHIVE_COLUMNS = [
@@ -45,9 +48,10 @@ ARCHIVE_COLUMNS = [
 ]
 
 # JSON shapes read by the decoders. Leaves are read as text so that any JSON
-# value survives the parse and the rules below can decide on it.
-_PLAYER_SCHEMA = "response struct<result: string, player_count: string>"
-_BLOCK_SCHEMA = "success string, data string"
+# value survives the parse and the rules below can decide on it; only the two
+# status fields are typed, since the text "1" or "true" is not a success.
+_PLAYER_SCHEMA = "response struct<result: bigint, player_count: string>"
+_BLOCK_SCHEMA = "success boolean, data string"
 _DATA_SCHEMA = "price_overview string"
 _OVERVIEW_SCHEMA = "currency string, initial string, final string, discount_percent string"
 _AUDIENCE_SCHEMA = "data array<struct<viewer_count: string>>, pagination struct<cursor: string>"
@@ -62,16 +66,17 @@ def player_fields(charge: Column) -> tuple[Column, Column]:
     """``(player_count, reason)`` for a players payload.
 
     ``response.result`` must be the integer 1, else ``result=<v>`` (``None``
-    when absent); then ``player_count`` must be present. Zero is valid.
+    when absent); then ``player_count`` must be present and fit its column.
+    Zero is valid.
     """
 
     def fields(r: Column) -> Column:
-        result = r["result"]
         count = r["player_count"].try_cast("int")
+        other = F.coalesce(F.get_json_object(charge, "$.response.result"), F.lit("None"))
         reason = (
-            F.when(result.isNull(), F.lit("result=None"))
-            .when(result != F.lit("1"), F.concat(F.lit("result="), result))
-            .when(count.isNull(), F.lit(REASON_NO_PLAYER_COUNT))
+            F.when(~F.coalesce(r["result"] == 1, F.lit(False)), F.concat(F.lit("result="), other))
+            .when(r["player_count"].try_cast("decimal(38,0)").isNull(), F.lit(REASON_NO_PLAYER_COUNT))
+            .when(count.isNull(), F.lit(REASON_OUT_OF_RANGE))
         )
         return F.struct(F.when(reason.isNull(), count).alias("count"), reason.alias("reason"))
 
@@ -85,6 +90,7 @@ def price_fields(charge: Column, appid_text: Column) -> dict[str, Column]:
     The block keyed by the app id must have ``success`` true; its ``data``
     must be an object with a non-empty ``price_overview``. Amounts are cents;
     ``initial`` defaults to ``final``, discount to 0 and currency to EUR.
+    Values that the price columns cannot hold are a reject of their own.
     Each level of the payload is parsed once per row (``let``).
     """
     blocks = F.from_json(charge, "map<string,string>", _JSON_OPTS)
@@ -96,22 +102,23 @@ def price_fields(charge: Column, appid_text: Column) -> dict[str, Column]:
         return F.when(data_is_object, F.from_json(data, _DATA_SCHEMA, _JSON_OPTS)["price_overview"])
 
     def fields(b: Column, overview_text: Column, po: Column) -> Column:
-        success_ok = F.coalesce(b["success"] == F.lit("true"), F.lit(False))
+        success_ok = F.coalesce(b["success"], F.lit(False))
         overview_empty = overview_text.isNull() | F.trim(overview_text).isin("{}", "[]", "", "0", "false", "null", '""')
         final = po["final"].try_cast("long")
         initial = F.coalesce(po["initial"].try_cast("long"), final)
+        discount = F.coalesce(po["discount_percent"].try_cast("long"), F.lit(0))
+        fits = final.between(-MOST_CENTS, MOST_CENTS) & initial.between(-MOST_CENTS, MOST_CENTS) & discount.between(-MOST_PERCENT, MOST_PERCENT)
         reason = (
             F.when(~success_ok, F.lit(REASON_PRICE_NOT_SUCCESS))
             .when(overview_empty, F.lit(REASON_NO_PRICE_OVERVIEW))
             .when(final.isNull(), F.lit(REASON_NO_FINAL_PRICE))
+            .when(~fits, F.lit(REASON_OUT_OF_RANGE))
         )
         ok = reason.isNull()
         return F.struct(
             F.when(ok, (final.cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")).alias("price_final"),
             F.when(ok, (initial.cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")).alias("price_initial"),
-            F.when(ok, F.coalesce(po["discount_percent"].try_cast("smallint"), F.lit(0).cast("smallint"))).alias(
-                "discount_percent"
-            ),
+            F.when(ok, discount.cast("smallint")).alias("discount_percent"),
             F.when(ok, F.coalesce(po["currency"], F.lit("EUR"))).alias("currency"),
             reason.alias("motif_rejet"),
         )
@@ -136,13 +143,13 @@ def audience_fields(charge: Column) -> dict[str, Column]:
 
     def fields(j: Column) -> Column:
         data = j["data"]
-        reason = F.when(data.isNull(), F.lit(REASON_NO_AUDIENCE_DATA))
-        ok = reason.isNull()
         viewers = F.aggregate(
             data,
             F.lit(0).cast("long"),
-            lambda acc, s: acc + F.coalesce(s["viewer_count"].try_cast("long"), F.lit(0).cast("long")),
+            lambda acc, s: F.try_add(acc, F.coalesce(s["viewer_count"].try_cast("long"), F.lit(0).cast("long"))),
         )
+        reason = F.when(data.isNull(), F.lit(REASON_NO_AUDIENCE_DATA)).when(viewers.isNull(), F.lit(REASON_OUT_OF_RANGE))
+        ok = reason.isNull()
         streams = F.size(data)
         cursor = j["pagination"]["cursor"]
         truncated = F.coalesce(F.length(cursor) > 0, F.lit(False)) & (streams >= STREAM_PAGE_SIZE)

@@ -4,8 +4,8 @@ Messages carry Kafka's columns (``topic, partition, offset, key, value,
 timestamp``). The topic picks the target table; an unknown topic fails the
 job. A valid message parses, names a mapped ``steam_appid``, carries an
 ISO-8601 ``collected_at`` and a non-negative count (viewer events also need
-``twitch_game_id``). Invalid messages go to quarantine with the first failed
-rule. Among valid messages the first by ``(timestamp, partition, offset)``
+``twitch_game_id``) that the tables can hold. Invalid messages go to quarantine
+with the first failed rule. Among valid messages the first by ``(timestamp, partition, offset)``
 wins on ``(target, steam_appid, collected_at)``.
 """
 
@@ -42,6 +42,9 @@ REASON_BAD_PLAYERS = "player_count absent ou negatif"
 REASON_BAD_VIEWERS = "viewer_count absent ou negatif"
 REASON_BAD_STREAMS = "stream_count absent ou negatif"
 REASON_NO_TWITCH_ID = "twitch_game_id absent"
+REASON_OUT_OF_RANGE = "compteur hors de portee des tables"
+
+MOST = 2**31 - 1  # the daily figures and facts hold counts as 32-bit integers
 
 _EVENT_SCHEMA = (
     "steam_appid string, unified_name string, twitch_game_id string, "
@@ -100,6 +103,7 @@ def validate(parsed: DataFrame, mapping: DataFrame) -> DataFrame:
         .when(is_viewer & (F.col("count").isNull() | (F.col("count") < 0)), F.lit(REASON_BAD_VIEWERS))
         .when(is_viewer & (F.col("stream_count").isNull() | (F.col("stream_count") < 0)), F.lit(REASON_BAD_STREAMS))
         .when(is_viewer & F.col("twitch_game_id").isNull(), F.lit(REASON_NO_TWITCH_ID))
+        .when(F.col("count") > MOST, F.lit(REASON_OUT_OF_RANGE))
     )
     return joined.withColumn("reason", reason).drop("_known_id")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from questline.operators import catalog, quality
 from questline.plans.platform import DEFAULT_AS_OF, Platform
+from questline.session import checkpoint_root, fresh_folder
 from questline.sources.lake import overwrite_table
 from questline.sources.runlog import RunLog
 
@@ -20,54 +21,54 @@ def load_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.load_watchlist(Platform(spark, folder).tables.watchlist)
 
 
-def validate_watchlist(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_watchlist(Platform(spark, folder).tables.watchlist)
+def check_watchlist(spark: SparkSession, watchlist: DataFrame, out_root: str) -> DataFrame:
+    """The rule report; the logged run is a failed one when a rule fails, and the watchlist must not be used then."""
+    checkpoint_root(spark)
+    with RunLog(spark, os.path.join(out_root, "run_events")).run("validate_watchlist") as run:
+        report = quality.validate_watchlist(watchlist).checkpoint()
+        failed = [r.rule for r in report.filter("not passed").collect()]
+        run.error = "watchlist rules failed: " + ", ".join(failed) if failed else None
+    return report
 
 
-def check_watchlist(spark: SparkSession, folder: str) -> DataFrame:
-    """The rule report; raises when any rule fails (the watchlist must not be used)."""
-    report = validate_watchlist(spark, folder)
-    failed = [r["rule"] for r in report.filter(~F.col("passed")).collect()]
-    if failed:
-        raise ValueError("watchlist rules failed: " + ", ".join(failed))
-    return report
+def validate_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    return check_watchlist(spark, Platform(spark, folder).tables.watchlist, fresh_folder(spark, "watchlist"))
 
 
-def seed_game_mapping(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def run_seed_game_mapping(spark: SparkSession, folder: str, out_root: str, as_of: str = DEFAULT_AS_OF) -> str:
+    """Write the upserted id map and the entries set aside, log the run, and return the path of the id map."""
     p = Platform(spark, folder, as_of)
-    return catalog.seed_game_mapping(p.tables.watchlist, p.mapping, p.as_of)
+    path = os.path.join(out_root, "game_mapping")
+    with RunLog(spark, os.path.join(out_root, "run_events")).run("seed_game_mapping") as run:
+        entries, aside = catalog.usable_entries(p.tables.watchlist)
+        set_aside = overwrite_table(spark, os.path.join(out_root, "entries_set_aside"), aside)
+        run.records_in = entries.count() + set_aside
+        run.records_written = overwrite_table(spark, path, catalog.seed_game_mapping(p.tables.watchlist, p.mapping, p.as_of))
+    return path
 
 
-def run_seed_game_mapping(spark: SparkSession, folder: str, out_root: str, as_of: str = DEFAULT_AS_OF) -> dict[str, int]:
-    """Write the upserted id map; report entries set aside and log the run."""
-    p = Platform(spark, folder, as_of)
-    log = RunLog(spark, os.path.join(out_root, "run_events"))
-    run_id = log.start("seed_game_mapping")
-    entries, aside = catalog.usable_entries(p.tables.watchlist)
-    n_aside = aside.count()
-    written = overwrite_table(spark, os.path.join(out_root, "game_mapping"), catalog.seed_game_mapping(p.tables.watchlist, p.mapping, p.as_of))
-    log.finish(run_id, "seed_game_mapping", True, records_in=entries.count() + n_aside, records_written=written)
-    return {"set_aside": n_aside, "written": written}
+def seed_game_mapping(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Bring the id map up to date with the watchlist and return it as written."""
+    return spark.read.parquet(run_seed_game_mapping(spark, folder, fresh_folder(spark, "game-mapping"), as_of))
 
 
-def seed_twitch_ids(spark: SparkSession, folder: str) -> DataFrame:
+def run_seed_twitch_ids(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+    """Write the id map with resolved live-stream ids, log candidates and resolved titles, and return how each was resolved."""
     p = Platform(spark, folder)
-    return catalog.seed_twitch_ids(p.mapping, p.tables.twitch_catalog)
+    checkpoint_root(spark)
+    with RunLog(spark, os.path.join(out_root, "run_events")).run("seed_twitch_ids") as run:
+        resolved = catalog.seed_twitch_ids(p.mapping, p.tables.twitch_catalog).checkpoint()
+        ids = resolved.select("steam_appid", F.col("twitch_game_id").alias("_new"))
+        updated = p.mapping.join(ids, "steam_appid").withColumn("twitch_game_id", F.col("_new"))
+        overwrite_table(spark, os.path.join(out_root, "game_mapping"), updated.select(*catalog.MAPPING_COLUMNS))
+        run.records_in = p.mapping.filter(F.col("is_active") & F.col("twitch_game_id").isNull()).count()
+        run.records_written = resolved.filter("resolved_by is not null").count()
+    return resolved
 
 
-def run_seed_twitch_ids(spark: SparkSession, folder: str, out_root: str) -> dict[str, int]:
-    """Write the id map with resolved Twitch ids; log candidates and resolved count."""
-    p = Platform(spark, folder)
-    log = RunLog(spark, os.path.join(out_root, "run_events"))
-    run_id = log.start("seed_twitch_ids")
-    resolved = catalog.seed_twitch_ids(p.mapping, p.tables.twitch_catalog)
-    ids = resolved.select("steam_appid", F.col("twitch_game_id").alias("_new"), "resolved_by")
-    updated = p.mapping.join(ids, "steam_appid").withColumn("twitch_game_id", F.col("_new")).drop("_new", "resolved_by")
-    written = overwrite_table(spark, os.path.join(out_root, "game_mapping"), updated.select(*catalog.MAPPING_COLUMNS))
-    counts = resolved.agg(F.count_if(F.col("resolved_by").isNotNull()).alias("r")).first()
-    candidates = p.mapping.filter(F.col("is_active") & F.col("twitch_game_id").isNull()).count()
-    log.finish(run_id, "seed_twitch_ids", True, records_in=candidates, records_written=counts["r"])
-    return {"candidates": candidates, "resolved": counts["r"], "written": written}
+def seed_twitch_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolve missing live-stream ids, write the id map and return how each title was resolved."""
+    return run_seed_twitch_ids(spark, folder, fresh_folder(spark, "twitch-ids"))
 
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,16 +78,17 @@ def _panel(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.build_panel(cands, keep, exclude)
 
 
-def build_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Admission verdicts; keep = ids divisible by 7, exclude = ids divisible by 11."""
-    return _panel(spark, folder)
+def write_panel_watchlist(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Write the admitted titles as watchlist documents to a new folder ``path`` and return all verdicts."""
+    checkpoint_root(spark)
+    panel = _panel(spark, folder).checkpoint()
+    catalog.panel_as_watchlist(panel).write.option("maxRecordsPerFile", 1).json(path)
+    return panel
 
 
-def write_panel_watchlist(spark: SparkSession, folder: str, path: str) -> int:
-    """Write admitted titles as watchlist entries, one JSON object per line, in candidate order."""
-    entries = catalog.panel_as_watchlist(_panel(spark, folder)).checkpoint(eager=True)
-    entries.sortWithinPartitions("position").write.mode("overwrite").json(path)
-    return entries.count()
+def build_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the candidates and write the watchlist; keep = ids divisible by 7, exclude = ids divisible by 11."""
+    return write_panel_watchlist(spark, folder, fresh_folder(spark, "panel"))
 
 
 def panel_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -253,8 +253,13 @@ def promote_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_dim_games(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Merge the id map into a copy of the game dimension, rewrite that copy in place and return it."""
     p = Platform(spark, folder, as_of)
-    return quality.enforce(p.dim, quality.dim_games_rules(), "dim_games")
+    path = GoldPaths(fresh_folder(spark, "dimension")).dim_games
+    overwrite_table(spark, path, p.tables.dim_games)
+    merged = gold.merge_dim_games(spark.read.parquet(path), p.mapping, p.as_of)
+    overwrite_table(spark, path, quality.enforce(merged, quality.dim_games_rules(), "dim_games"))
+    return spark.read.parquet(path)
 
 
 def popularity_facts(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,8 @@ GATE_AS_OF = "2026-03-30T12:00:00+00:00"
 ALERT_COMPONENT = monitoring.ALERT_ENGINE
 NOTIFIER_COMPONENT = "notificateur"
 HEARTBEAT_COMPONENT = "battement"
+GATE_COMPONENT = "controle_ingestion"
+ESCALATION_COMPONENT = "escalade"
 
 
 def _ledger(p: Platform) -> DataFrame:
@@ -39,8 +41,15 @@ def _players(p: Platform) -> DataFrame:
 # ------------------------------------------------------------ runs and indicators
 
 
+def write_run_table(spark: SparkSession, run_events: DataFrame, path: str) -> DataFrame:
+    """Fold the run log into the run table at ``path`` and return the table."""
+    overwrite_table(spark, path, monitoring.run_ledger(run_events))
+    return spark.read.parquet(path)
+
+
 def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return _ledger(Platform(spark, folder))
+    path = os.path.join(fresh_folder(spark, "runs"), "runs")
+    return write_run_table(spark, Platform(spark, folder).tables.run_events, path)
 
 
 def reliability(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -63,17 +72,19 @@ def completeness(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -
     return monitoring.completeness(p.mapping, _players(p), p.as_of)
 
 
-def ingestion_gate(spark: SparkSession, folder: str, as_of: str = GATE_AS_OF) -> DataFrame:
-    p = Platform(spark, folder, as_of)
-    return monitoring.ingestion_gate(_players(p), events.viewer_events(p.stored), _ledger(p), p.as_of)
+def check_ingestion(spark: SparkSession, p: Platform, out_root: str) -> DataFrame:
+    """The gate after an ingestion; the logged run is a failed one when the gate does not pass."""
+    checkpoint_root(spark)
+    with RunLog(spark, os.path.join(out_root, "run_events")).run(GATE_COMPONENT) as run:
+        gate = monitoring.ingestion_gate(_players(p), events.viewer_events(p.stored), _ledger(p), p.as_of).checkpoint()
+        row = gate.first()
+        run.records_in = row.player_rows + row.viewer_rows
+        run.error = None if row.passed else f"ingestion gate failed: {row.asDict()}"
+    return gate
 
 
-def check_ingestion(spark: SparkSession, folder: str, as_of: str = GATE_AS_OF) -> dict:
-    """The post-ingestion gate as a job step: raises when it does not pass."""
-    row = ingestion_gate(spark, folder, as_of).first().asDict()
-    if not row["passed"]:
-        raise RuntimeError(f"ingestion gate failed: {row}")
-    return row
+def ingestion_gate(spark: SparkSession, folder: str, as_of: str = GATE_AS_OF) -> DataFrame:
+    return check_ingestion(spark, Platform(spark, folder, as_of), fresh_folder(spark, "gate"))
 
 
 def _indicators(p: Platform) -> dict[str, DataFrame]:
@@ -121,22 +132,17 @@ def incidents(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.evaluate_alerts(spark, rule_evaluations(spark, folder))
 
 
-def evaluate_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold the rule evaluations into incidents (batch form of the alert engine)."""
-    return incidents(spark, folder)
+def run_alert_engine(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+    """Write the incident table under ``out_root``, log the engine's run and return the table."""
+    path = os.path.join(out_root, "alertes")
+    with RunLog(spark, os.path.join(out_root, "run_events")).run(ALERT_COMPONENT) as run:
+        run.records_written = overwrite_table(spark, path, incidents(spark, folder))
+    return spark.read.parquet(path)
 
 
-def run_alert_engine(spark: SparkSession, folder: str, out_root: str) -> int:
-    """Write the incident table under ``out_root`` and log the engine's run; returns incidents written."""
-    log = RunLog(spark, os.path.join(out_root, "run_events"))
-    run_id = log.start(ALERT_COMPONENT)
-    try:
-        n = overwrite_table(spark, os.path.join(out_root, "alertes"), incidents(spark, folder))
-    except Exception as exc:
-        log.finish(run_id, ALERT_COMPONENT, False, error=f"{type(exc).__name__}: {exc}")
-        raise
-    log.finish(run_id, ALERT_COMPONENT, True, records_written=n)
-    return n
+def evaluate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold the rule evaluations into the incident table (batch form of the alert engine)."""
+    return run_alert_engine(spark, folder, fresh_folder(spark, "incidents"))
 
 
 def streaming_alert_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,51 +152,57 @@ def streaming_alert_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return incidents_from_log(spark, path)
 
 
-def open_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts.open_alerts(incidents(spark, folder))
+def escalate_critical(spark: SparkSession, rows: DataFrame, out_root: str) -> DataFrame:
+    """The open ones of the given incidents; the logged run is a failed one while any of them is critical."""
+    checkpoint_root(spark)
+    with RunLog(spark, os.path.join(out_root, "run_events")).run(ESCALATION_COMPONENT) as run:
+        still_open = alerts.open_alerts(rows).checkpoint()
+        run.records_in = still_open.count()
+        critical = still_open.filter(F.col("severite") == alerts.CRITICAL).count()
+        run.error = f"{critical} critical incidents are open" if critical else None
+    return still_open
 
 
-def escalate_critical(spark: SparkSession, folder: str) -> DataFrame:
-    """Open incidents; raises when any of them is critical (fails the escalation run)."""
-    rows = open_alerts(spark, folder)
-    crit = rows.filter(F.col("severite") == alerts.CRITICAL).limit(1).count()
-    if crit:
-        raise RuntimeError("critical incidents are open")
-    return rows
+def open_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return escalate_critical(spark, incidents(spark, folder), fresh_folder(spark, "escalation"))
 
 
 def recent_alerts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return alerts.recent_alerts(incidents(spark, folder), k)
 
 
-def notify_alert_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Pending notifications on a first run (no receipts yet)."""
-    return alerts.notification_outbox(incidents(spark, folder))
+def deliver_pending(spark: SparkSession, rows: DataFrame, out_root: str, deliver) -> DataFrame:
+    """Deliver what is pending for the given incidents with ``deliver(outbox) -> delivered rows``; return the outbox.
 
+    Only delivered items are stamped. The stamps lie under ``out_root/receipts``
+    and the next run reads them, so a failed delivery is pending again and a
+    delivered one is never sent twice.
+    """
+    checkpoint_root(spark)
+    receipts_path = os.path.join(out_root, "receipts")
+    with RunLog(spark, os.path.join(out_root, "run_events")).run(NOTIFIER_COMPONENT) as run:
+        outbox = alerts.notification_outbox(rows, read_or_none(spark, receipts_path)).checkpoint()
+        run.records_in = outbox.count()
+        stamps = alerts.stamp_deliveries(outbox, deliver(outbox), F.current_timestamp()).checkpoint()
+        run.records_written = stamps.count()
+        stamps.write.mode("append").parquet(receipts_path)
+    return outbox
 
-def send_notifications(spark: SparkSession, folder: str, out_root: str, deliver) -> int:
-    """Deliver pending items with ``deliver(rows) -> delivered rows``; stamp only those delivered.
 
-    Receipts live under ``out_root/receipts``; the next run reads them, so a
-    failed delivery is pending again and a delivered one is never resent.
-    """
-    return deliver_pending(spark, incidents(spark, folder), out_root, deliver)
+def table_delivery(spark: SparkSession, path: str):
+    """A way to deliver rows: append them to the table at ``path``."""
 
+    def deliver(rows: DataFrame) -> DataFrame:
+        rows.write.mode("append").parquet(path)
+        return rows
+
+    return deliver
 
-def deliver_pending(spark: SparkSession, rows: DataFrame, out_root: str, deliver) -> int:
-    """``send_notifications`` for given incidents."""
-    log = RunLog(spark, os.path.join(out_root, "run_events"))
-    run_id = log.start(NOTIFIER_COMPONENT)
-    receipts_path = os.path.join(out_root, "receipts")
-    receipts = read_or_none(spark, receipts_path)
-    outbox = alerts.notification_outbox(rows, receipts)
-    delivered = deliver(outbox)
-    stamps = alerts.stamp_deliveries(outbox, delivered, F.current_timestamp())
-    stamps = stamps.checkpoint(eager=True)
-    sent = stamps.count()
-    stamps.write.mode("append").parquet(receipts_path)
-    log.finish(run_id, NOTIFIER_COMPONENT, True, records_in=outbox.count(), records_written=sent)
-    return sent
+
+def notify_alert_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """A first run: announce the open critical incidents in a table of notifications."""
+    out = fresh_folder(spark, "notifications")
+    return deliver_pending(spark, incidents(spark, folder), out, table_delivery(spark, os.path.join(out, "notifications")))
 
 
 def incident_report(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, zone: str = "Europe/Paris") -> DataFrame:
@@ -207,14 +219,14 @@ def platform_status(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
     return monitoring.platform_status(ind["freshness"], ind["completeness"], ind["latency"], ind["gold_lag"], open_inc)
 
 
-def supervision_heartbeat(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def heartbeat(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The digest rows: monitor state, platform status, open incidents, idle components."""
     p = Platform(spark, folder, as_of)
     ledger = _ledger(p)
     status = platform_status(spark, folder, as_of).select(
         F.lit("statut").alias("section"), F.col("element").alias("name"), F.col("etat").alias("state")
     )
-    open_rows = open_alerts(spark, folder).select(
+    open_rows = alerts.open_alerts(incidents(spark, folder)).select(
         F.lit("alerte").alias("section"), F.col("regle").alias("name"), F.col("severite").alias("state")
     )
     return (
@@ -225,14 +237,21 @@ def supervision_heartbeat(spark: SparkSession, folder: str, as_of: str = DEFAULT
     )
 
 
-def send_heartbeat(spark: SparkSession, folder: str, out_root: str, deliver, as_of: str = DEFAULT_AS_OF) -> int:
-    """Send the digest with ``deliver(rows)`` and log the run."""
-    log = RunLog(spark, os.path.join(out_root, "run_events"))
-    run_id = log.start(HEARTBEAT_COMPONENT)
-    rows = supervision_heartbeat(spark, folder, as_of)
-    deliver(rows)
-    log.finish(run_id, HEARTBEAT_COMPONENT, True, records_written=rows.count())
-    return 1
+def send_heartbeat(spark: SparkSession, rows: DataFrame, out_root: str, deliver) -> DataFrame:
+    """Send the digest with ``deliver(rows)``, log the run and return what was sent."""
+    checkpoint_root(spark)
+    with RunLog(spark, os.path.join(out_root, "run_events")).run(HEARTBEAT_COMPONENT) as run:
+        digest = rows.checkpoint()
+        run.records_in = digest.count()
+        deliver(digest)
+        run.records_written = run.records_in
+    return digest
+
+
+def supervision_heartbeat(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write the twice-daily digest to a table of digests and return it."""
+    out = fresh_folder(spark, "heartbeat")
+    return send_heartbeat(spark, heartbeat(spark, folder, as_of), out, table_delivery(spark, os.path.join(out, "digests")))
 
 
 def usage_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,11 +264,9 @@ def supervise(spark: SparkSession, folder: str, out_root: str, deliver, as_of: s
 
     Returns a row per rule. Open critical incidents make the logged run a failed one.
     """
-    log = RunLog(spark, os.path.join(out_root, "run_events"))
-    run_id = log.start(ALERT_COMPONENT)
-    try:
+    checkpoint_root(spark)
+    with RunLog(spark, os.path.join(out_root, "run_events")).run(ALERT_COMPONENT) as run:
         p = Platform(spark, folder, as_of)
-        checkpoint_root(spark)
         readings = p.tables.metric_readings.filter(F.col("mesure_le") <= p.as_of)
         before = alerts.evaluate_alerts(spark, alerts.rule_evaluations(spark, readings)).checkpoint(eager=True)
         cycle = alerts.next_cycle(before, supervision_metrics(spark, folder, as_of), p.as_of).checkpoint(eager=True)
@@ -260,21 +277,12 @@ def supervise(spark: SparkSession, folder: str, out_root: str, deliver, as_of: s
             F.count_if(F.col("action") == "nouvelle"),
             F.count_if(F.col("open_since").isNotNull() & (F.col("severite") == alerts.CRITICAL)),
         ).first()
-    except Exception as exc:
-        log.finish(run_id, ALERT_COMPONENT, False, error=f"{type(exc).__name__}: {exc}")
-        raise
-    error = f"{critical} critical incidents are open" if critical else None
-    log.finish(run_id, ALERT_COMPONENT, not critical, records_in=len(alerts.RULES), records_written=opened, error=error)
+        run.records_in, run.records_written = len(alerts.RULES), opened
+        run.error = f"{critical} critical incidents are open" if critical else None
     return cycle.select("regle", "severite", "valeur", "fires", "action", "open_since")
 
 
 def run_supervision_cycle(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """A monitoring cycle into a new folder, where notifications are written as a table."""
     out = fresh_folder(spark, "supervision")
-
-    def write(outbox: DataFrame) -> DataFrame:
-        path = os.path.join(out, "notifications")
-        outbox.write.parquet(path)
-        return spark.read.schema(outbox.schema).parquet(path)
-
-    return supervise(spark, folder, out, write, as_of)
+    return supervise(spark, folder, out, table_delivery(spark, os.path.join(out, "notifications")), as_of)

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +22,15 @@ RUN_EVENT_DDL = (
 ERROR_CHARS = 2000
 
 
+@dataclass
+class Run:
+    """What a run reports at its end; an ``error`` marks it as failed."""
+
+    records_in: int | None = None
+    records_written: int | None = None
+    error: str | None = None
+
+
 class RunLog:
     """Append-only run events at ``path`` (Parquet)."""
 
@@ -48,3 +60,14 @@ class RunLog:
         self._append(
             (time.time_ns(), run_id, component, status, dt.datetime.now(dt.timezone.utc), records_in, records_written, message)
         )
+
+    @contextmanager
+    def run(self, component: str) -> Iterator[Run]:
+        """Log the block as one run; if it raises, the run is logged as failed with the error's text."""
+        run, run_id = Run(), self.start(component)
+        try:
+            yield run
+        except Exception as exc:
+            self.finish(run_id, component, False, run.records_in, run.records_written, f"{type(exc).__name__}: {exc}")
+            raise
+        self.finish(run_id, component, run.error is None, run.records_in, run.records_written, run.error)
