@@ -73,6 +73,30 @@ def gold_integrity(dim: DataFrame, popularity: DataFrame, prices: DataFrame) ->
     return _status(stacked)
 
 
+DAY_CHECKS = ["negative_average", "duplicate_grain", "orphan_popularity"]
+
+
+def day_verdicts(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Facts and violations of each day: the integrity checks whose outcome depends on that day alone."""
+    known = dim.select("game_id", F.lit(True).alias("_known")).distinct()
+    grain = facts.groupBy("day", "game_id").agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("avg_player_count") < 0).alias("_negative"))
+    return grain.join(known, "game_id", "left").groupBy("day").agg(
+        F.sum("_n").alias("facts"),
+        F.sum("_negative").alias("negative_average"),
+        F.count_if(F.col("_n") > 1).alias("duplicate_grain"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("orphan_popularity"),
+    )
+
+
+def stored_gold_lag(verdicts: DataFrame, dim: DataFrame, as_of: Column) -> DataFrame:
+    """``gold_lag`` from the stored verdicts, which have a row per promoted day."""
+    days = verdicts.withColumn("day", F.when(F.col("facts") > 0, F.col("day")))
+    last = days.agg(F.max("day").alias("last_day"), F.coalesce(F.max_by("facts", "day"), F.lit(0)).cast("bigint").alias("rows_last_day"))
+    return last.crossJoin(dim.agg(F.count(F.lit(1)).alias("dimension_games"))).select(
+        "last_day", "rows_last_day", "dimension_games", F.datediff(F.to_date(as_of), F.col("last_day")).cast("int").alias("lag_days")
+    )
+
+
 def promotion_gates(spark: SparkSession, player_events: DataFrame, facts: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Per calendar day: stored player events and titles (before), facts (after)."""
     days = spark.sql(

@@ -46,6 +46,9 @@ class GoldPaths:
         self.dim_stores = os.path.join(self.root, "dim_stores")
         self.popularity = os.path.join(self.root, "fact_popularity_history")
         self.prices = os.path.join(self.root, "fact_prices")
+        self.verdicts = os.path.join(self.root, "popularity_verdicts")
+        self.offsets = os.path.join(self.root, "promoted_offsets")
+        self.titles = os.path.join(self.root, "promoted_titles")
         self.runs = os.path.join(self.root, "run_events")
 
 
@@ -168,33 +171,41 @@ def promote(
     return report
 
 
+def promote_messages(
+    spark: SparkSession, messages: DataFrame, mapping: DataFrame, silver: IngestPaths, paths: GoldPaths, more_days: list | None = None
+) -> tuple[DataFrame, WriteReport, dict[str, int]]:
+    """Store ``messages`` and write only the popularity facts that they change.
+
+    Only the days that the messages report on, and ``more_days``, are read, and only
+    days with a changed fact are written. Returns those facts, what was written and
+    the counts of the ingestion.
+    """
+    checkpoint_root(spark)
+    counts = ingest_batch(spark, messages, mapping, silver, with_summaries=True)
+    valid = events.valid_rows(events.validate(events.parse_messages(messages), mapping))
+    days = sorted({*touched_values(valid.select(F.to_date("collected_at").alias("day")), "day"), *(more_days or [])})
+    stored = stored_table(spark, silver, days)
+    dim = spark.read.parquet(paths.dim_games)
+    facts = gold.popularity_facts(stats.daily_player_figures(stored), dim, stats.daily_viewer_figures(stored))
+    current = read_or_none(spark, paths.popularity)
+    current = facts.limit(0) if current is None else current.select(*gold.POPULARITY_COLUMNS).filter(F.col("day").isin(days))
+    changed = gold.changed_popularity(current, facts).checkpoint(eager=True)
+    report = WriteReport()
+    if not changed.isEmpty():
+        report = merge_table(
+            spark, paths.popularity, changed.drop("change"), gold.POPULARITY_KEY, gold.merge_popularity, partition_by="day", check_unique=False
+        )
+    return changed, report, counts
+
+
 def promote_late(spark: SparkSession, messages: DataFrame, mapping: DataFrame, silver: IngestPaths, paths: GoldPaths) -> DataFrame:
-    """Store ``messages`` and write only the popularity facts that they change; return those facts.
+    """Bring late ``messages`` into a promoted warehouse and return the facts that they change.
 
-    Only the days the messages report on are read, and only days with a changed
-    fact are written. A run repeated after a failure finishes what is missing.
+    A run repeated after a failure finishes what is missing.
     """
-    log = RunLog(spark, paths.runs)
-    run_id = log.start(PROMOTION_COMPONENT)
-    try:
-        checkpoint_root(spark)
-        counts = ingest_batch(spark, messages, mapping, silver)
-        valid = events.valid_rows(events.validate(events.parse_messages(messages), mapping))
-        days = touched_values(valid.select(F.to_date("collected_at").alias("day")), "day")
-        stored = stored_table(spark, silver, days)
-        dim = spark.read.parquet(paths.dim_games)
-        facts = gold.popularity_facts(stats.daily_player_figures(stored), dim, stats.daily_viewer_figures(stored))
-        current = _read_popularity(spark, paths.popularity).filter(F.col("day").isin(days))
-        changed = gold.changed_popularity(current, facts).checkpoint(eager=True)
-        report = WriteReport()
-        if not changed.isEmpty():
-            report = merge_table(
-                spark, paths.popularity, changed.drop("change"), gold.POPULARITY_KEY, gold.merge_popularity, partition_by="day", check_unique=False
-            )
-    except Exception as exc:
-        log.finish(run_id, PROMOTION_COMPONENT, False, error=f"{type(exc).__name__}: {exc}")
-        raise
-    log.finish(run_id, PROMOTION_COMPONENT, True, records_in=counts["read"], records_written=report.inserted + report.updated)
+    with RunLog(spark, paths.runs).run(PROMOTION_COMPONENT) as run:
+        changed, report, counts = promote_messages(spark, messages, mapping, silver, paths)
+        run.records_in, run.records_written = counts["read"], report.inserted + report.updated
     return changed
 
 

@@ -10,6 +10,7 @@ log their run like every other component.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,25 +101,23 @@ def _indicators(p: Platform) -> dict[str, DataFrame]:
     }
 
 
-def supervision_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The six monitored indicators at ``as_of`` as ``(regle, valeur)`` rows."""
-    ind = _indicators(Platform(spark, folder, as_of))
+def metric_rows(indicators: dict[str, DataFrame]) -> DataFrame:
+    """The six monitored indicators as ``(regle, valeur)`` rows."""
+    values = [
+        ("fraicheur_frequentation", "freshness", "age_minutes"),
+        ("completude_collecte", "completeness", "completion_pct"),
+        ("latence_pipeline", "latency", "p95_s"),
+        ("retard_entrepot_gold", "gold_lag", "lag_days"),
+        ("echecs_composants", "failed", "n"),
+        ("composant_muet", "silent", "n"),
+    ]
+    rows = [indicators[name].select(F.lit(rule).alias("regle"), F.col(value).cast("double").alias("valeur")) for rule, name, value in values]
+    return reduce(DataFrame.unionByName, rows)
 
-    def row(name: str, df: DataFrame, col: str) -> DataFrame:
-        return df.select(F.lit(name).alias("regle"), F.col(col).cast("double").alias("valeur"))
 
-    parts = [
-        row("fraicheur_frequentation", ind["freshness"], "age_minutes"),
-        row("completude_collecte", ind["completeness"], "completion_pct"),
-        row("latence_pipeline", ind["latency"], "p95_s"),
-        row("retard_entrepot_gold", ind["gold_lag"], "lag_days"),
-        row("echecs_composants", ind["failed"], "n"),
-        row("composant_muet", ind["silent"], "n"),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def supervision_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The six monitored indicators at ``as_of``."""
+    return metric_rows(_indicators(Platform(spark, folder, as_of)))
 
 
 # ------------------------------------------------------------ alerts

@@ -48,6 +48,10 @@ class Tables:
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
 
+    def replace(self, name: str, table: DataFrame) -> None:
+        """Use ``table`` for the input table ``name`` from now on."""
+        self._cache[name] = table
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in INPUT_TABLES:
             raise AttributeError(name)

@@ -10,8 +10,9 @@ key holds forever, so no watermark drops late rows; the anti join reads only
 the day partitions the batch touches.
 
 Optionally the batch also refreshes the daily player statistics of the
-``(title, day)`` pairs it touched, recomputed from the stored events, so late
-events update old days and a replayed batch changes nothing.
+``(title, day)`` pairs it touched, and the hourly summaries of the hours it
+touched, recomputed from the stored events, so late events update old days and
+a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from questline.sources.lake import append_new, merge_table, read_or_none, touche
 from questline.session import checkpoint_root
 from questline.sources.runlog import RunLog
 from questline.sources.topics import MESSAGE_DDL
+from questline.streaming.summaries import refresh_summaries
 
 CONSUMER_COMPONENT = "kafka_to_postgres"
 BATCH_FILES = 64
@@ -47,6 +49,7 @@ class IngestPaths:
         self.viewers = os.path.join(self.root, events.VIEWER_TARGET)
         self.quarantine = os.path.join(self.root, "quarantine")
         self.daily_stats = os.path.join(self.root, "daily_player_stats")
+        self.summaries = os.path.join(self.root, "hourly_summaries")
         self.runs = os.path.join(self.root, "run_events")
         self.checkpoint = os.path.join(self.root, "_checkpoint")
 
@@ -127,7 +130,7 @@ def replace_later(spark: SparkSession, path: str, rows: DataFrame) -> None:
     merge_table(spark, path, earlier, STORED_KEY, first, partition_by="day", check_unique=False)
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, mapping: DataFrame, paths: IngestPaths, with_stats: bool = False) -> dict[str, int]:
+def ingest_batch(spark: SparkSession, batch: DataFrame, mapping: DataFrame, paths: IngestPaths, with_stats: bool = False, with_summaries: bool = False) -> dict[str, int]:
     """Validate, quarantine and store one micro-batch; return its counters."""
     checkpoint_root(spark)
     validated = events.validate(events.parse_messages(batch), mapping).checkpoint(eager=True)
@@ -148,6 +151,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, mapping: DataFrame, path
     if with_stats and read_or_none(spark, paths.players) is not None:
         touched = rows.filter(F.col("target") == events.PLAYER_TARGET).select("steam_appid", "day").distinct()
         refresh_daily_stats(spark, paths, touched)
+    days = touched_values(rows, "day") if with_summaries else []
+    if days:
+        refresh_summaries(spark, paths.summaries, stored_table(spark, paths, days), rows)
     return {"read": validated.count(), "quarantined": q.written, "written": written}
 
 
@@ -158,6 +164,7 @@ def run_ingestion(
     paths: IngestPaths,
     drain: bool = True,
     with_stats: bool = False,
+    with_summaries: bool = False,
     files_per_batch: int = BATCH_FILES,
     kafka_options: dict[str, str] | None = None,
 ):
@@ -171,7 +178,7 @@ def run_ingestion(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         run_id = log.start(CONSUMER_COMPONENT)
         try:
-            counts = ingest_batch(spark, batch, mapping, paths, with_stats)
+            counts = ingest_batch(spark, batch, mapping, paths, with_stats, with_summaries)
         except Exception as exc:
             log.finish(run_id, CONSUMER_COMPONENT, False, error=f"{type(exc).__name__}: {exc}")
             raise
