@@ -113,9 +113,9 @@ def alert_message(regle: Column, valeur: Column, seuil: Column, comparaison: Col
     return F.format_string("%s : valeur %s, seuil %s %.2f", regle, shown, comparaison, seuil)
 
 
-def incident_id(regle: Column, opened: Column) -> Column:
-    """A stable 64-bit id from the incident key."""
-    return F.xxhash64(regle, opened)
+def incident_id(regle: Column, *opened: Column) -> Column:
+    """A stable 64-bit id from the rule and what opened the incident: its instant and, where known, its reading."""
+    return F.xxhash64(regle, *opened)
 
 
 def last_healthy_before(evaluations: DataFrame, bucket: str = "day") -> DataFrame:
@@ -149,7 +149,7 @@ def evaluate_alerts(spark: SparkSession, evaluations: DataFrame, bucket: str = "
     rows = last_healthy_before(evaluations, bucket)
     key = F.struct("mesure_le", "reading_id")
     opens = rows.filter("fires").groupBy("regle", "_lhb").agg(
-        F.min_by(F.struct("severite", "valeur", "seuil", "mesure_le"), key).alias("o")
+        F.min_by(F.struct("severite", "valeur", "seuil", "mesure_le", "reading_id"), key).alias("o")
     )
     closes = rows.filter(~F.col("fires")).select(
         F.col("regle").alias("_cr"), F.col("_lhb").alias("_clhb"), F.col("mesure_le").alias("resolue_le")
@@ -162,11 +162,12 @@ def evaluate_alerts(spark: SparkSession, evaluations: DataFrame, bucket: str = "
         F.col("o.valeur").alias("valeur"),
         F.col("o.seuil").alias("seuil"),
         F.col("o.mesure_le").alias("declenchee_le"),
+        F.col("o.reading_id").alias("_opener"),
         "resolue_le",
     )
     inc = inc.join(rules_table(spark).select("regle", "comparaison"), "regle")
     return inc.select(
-        incident_id(F.col("regle"), F.col("declenchee_le")).alias("alerte_id"),
+        incident_id(F.col("regle"), F.col("declenchee_le"), F.col("_opener")).alias("alerte_id"),
         "regle",
         "severite",
         alert_message(F.col("regle"), F.col("valeur"), F.col("seuil"), F.col("comparaison")).alias("message"),

@@ -21,7 +21,7 @@ from questline.session import checkpoint_root, fresh_folder
 from questline.sources.lake import overwrite_table, read_or_none
 from questline.sources.tables import stream_path
 from questline.sources.runlog import RunLog
-from questline.streaming.alerts import incidents_from_log, run_alert_stream
+from questline.streaming.alerts import run_alert_stream
 
 GATE_AS_OF = "2026-03-30T12:00:00+00:00"
 ALERT_COMPONENT = monitoring.ALERT_ENGINE
@@ -145,10 +145,8 @@ def evaluate_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_alert_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the alert engine as a stateful stream over the readings; return the final incidents."""
-    out = fresh_folder(spark, "alert-stream")
-    path = run_alert_stream(spark, stream_path(folder, "metric_readings"), out)
-    return incidents_from_log(spark, path)
+    """Run the alert engine as a stream over the readings; return the final incidents."""
+    return run_alert_stream(spark, stream_path(folder, "metric_readings"), fresh_folder(spark, "alert-stream"))
 
 
 def escalate_critical(spark: SparkSession, rows: DataFrame, out_root: str) -> DataFrame:

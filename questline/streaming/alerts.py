@@ -1,126 +1,84 @@
-"""The alert engine as a stateful stream over indicator readings.
-
-Readings arrive in ``mesure_le`` order. Each micro-batch is evaluated against
-the rules (a broadcast rule table), grouped by rule and folded with
-``applyInPandasWithState``: the state of a rule is its open incident, if any
-(opening time, first value). Openings and closings found in the batch are
-appended to an incident change log by ``foreachBatch``; the log is
-append-only and keyed, so a replayed batch adds nothing and a crash never
-loses a committed change. The incident table is the log folded by incident
-(a closing replaces its opening), which equals the batch engine; a restart
-from the checkpoint resumes from the saved state.
+"""The alert engine as a stream over indicator readings.
+
+Readings arrive in ``mesure_le`` order. A micro-batch is folded like any set of
+readings: each day of a rule is scanned by a task of its own, and summaries of
+the days (the last healthy reading) are combined in order. The only thing a
+batch needs from earlier ones is the incident that each rule has open. It takes
+part as a firing reading before all others, so any division of the readings
+into batches and tasks gives the same incidents.
+
+Closed incidents go to a table partitioned by day; the open ones are the state
+of the stream. A batch reads the state of the batch before and writes its own
+beside it, so a batch that is repeated after a crash starts from the same state.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from questline.operators import alerts
+from questline.session import checkpoint_root
 from questline.sources.lake import append_new, read_or_none
 
 READING_DDL = "reading_id bigint, regle string, valeur double, mesure_le timestamp"
-STATE_DDL = "open boolean, declenchee_le timestamp, valeur double, severite string, seuil double"
 OUT_DDL = "regle string, severite string, valeur double, seuil double, declenchee_le timestamp, resolue_le timestamp"
-
-
-def fold_rule(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one rule's incident through the batch's evaluations, in time order."""
-    (regle,) = key
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["mesure_le", "reading_id"], kind="stable")
-    was_open = False
-    carried = None
-    if state.exists:
-        s = state.get
-        was_open = bool(s[0])
-        if was_open:
-            carried = {"declenchee_le": s[1], "valeur": s[2], "severite": s[3], "seuil": s[4]}
-    fires = pdf["fires"].to_numpy(dtype=bool)
-    prev = np.concatenate([[was_open], fires[:-1]])
-    opens = np.flatnonzero(fires & ~prev)
-    closes = np.flatnonzero(~fires & prev)
-    opened = ([carried] if carried is not None else []) + [
-        {
-            "declenchee_le": pdf["mesure_le"].iloc[i],
-            "valeur": pdf["valeur"].iloc[i],
-            "severite": pdf["severite"].iloc[i],
-            "seuil": pdf["seuil"].iloc[i],
-        }
-        for i in opens
-    ]
-    rows = []
-    for k, inc in enumerate(opened):
-        resolved = pdf["mesure_le"].iloc[closes[k]] if k < len(closes) else None
-        rows.append({"regle": regle, **inc, "resolue_le": resolved})
-    still_open = [r for r in rows if r["resolue_le"] is None]
-    if still_open:
-        last = still_open[-1]
-        state.update((True, last["declenchee_le"], last["valeur"], last["severite"], last["seuil"]))
-    else:
-        state.update((False, None, None, None, None))
-    out = pd.DataFrame(rows, columns=["regle", "severite", "valeur", "seuil", "declenchee_le", "resolue_le"])
-    out["declenchee_le"] = pd.to_datetime(out["declenchee_le"])
-    out["resolue_le"] = pd.to_datetime(out["resolue_le"])
-    yield out
-
-
-def incident_stream(spark: SparkSession, readings: DataFrame) -> DataFrame:
-    """Streaming incident changes (openings and closings) from streaming readings."""
-    evals = alerts.rule_evaluations(spark, readings)
-    return evals.groupBy("regle").applyInPandasWithState(
-        fold_rule, OUT_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout
+COLUMNS = ["regle", "severite", "valeur", "seuil", "declenchee_le", "resolue_le"]
+BEFORE_ALL = -(2**63)  # reading id of an incident carried over from the batch before
+
+
+class AlertState:
+    """Closed and open incidents of an alert stream under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.closed = os.path.join(root, "closed_incidents")
+        self.slots = [os.path.join(root, f"open_incidents_{n}") for n in (0, 1)]
+
+    def open_after(self, batch_id: int) -> DataFrame:
+        """The incidents that were open after a batch; none before the first."""
+        state = read_or_none(self.spark, self.slots[batch_id % 2]) if batch_id >= 0 else None
+        if state is None:
+            return self.spark.createDataFrame([], OUT_DDL)
+        return state.filter((F.col("batch_id") == batch_id) & F.col("regle").isNotNull()).select(*COLUMNS)
+
+    def save(self, batch_id: int, incidents: DataFrame) -> None:
+        """Keep the incidents known after a batch: first the closed ones, then the state that the next batch needs."""
+        closed = incidents.filter("resolue_le is not null").withColumn("day", F.to_date("declenchee_le"))
+        append_new(self.spark, self.closed, closed, ["regle", "declenchee_le", "resolue_le"], "day", prune_on="day")
+        mark = self.spark.createDataFrame([(None,) * len(COLUMNS)], OUT_DDL)  # tells the batch when nothing is open
+        still_open = incidents.filter("resolue_le is null").unionByName(mark).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        still_open.coalesce(1).write.mode("overwrite").parquet(self.slots[batch_id % 2])  # a row for each rule at most
+
+    def incidents(self) -> DataFrame:
+        """All incidents: the closed ones and those open after the latest batch."""
+        closed = read_or_none(self.spark, self.closed)
+        closed = self.spark.createDataFrame([], OUT_DDL) if closed is None else closed.select(*COLUMNS)
+        states = [read_or_none(self.spark, slot) for slot in self.slots]
+        latest = max((s.first().batch_id for s in states if s is not None), default=-1)
+        return closed.unionByName(self.open_after(latest))
+
+
+def fold_batch(spark: SparkSession, readings: DataFrame, carried: DataFrame) -> DataFrame:
+    """The incidents after further ``readings``: new ones, and the ``carried`` open ones, closed or still open."""
+    evaluations = alerts.rule_evaluations(spark, readings)
+    earlier = carried.select(
+        F.lit(BEFORE_ALL).alias("reading_id"), "regle", "severite", "valeur", "seuil", F.col("declenchee_le").alias("mesure_le"), F.lit(True).alias("fires")
     )
+    return alerts.evaluate_alerts(spark, evaluations.unionByName(earlier)).select(*COLUMNS)
 
 
-CHANGE_KEY = ["regle", "declenchee_le", "closed"]
-
-
-def log_incident_changes(spark: SparkSession, path: str, changes: DataFrame) -> int:
-    """Append the batch's openings and closings not logged yet; returns rows appended."""
-    rows = changes.withColumn("closed", F.col("resolue_le").isNotNull())
-    return append_new(spark, path, rows, CHANGE_KEY).written
-
-
-def incidents_from_log(spark: SparkSession, path: str) -> DataFrame:
-    """The incident table: one row per incident, its closing when logged, else its opening."""
-    log = read_or_none(spark, path)
-    if log is None:
-        return spark.createDataFrame([], OUT_DDL)
-    final = log.groupBy("regle", "declenchee_le").agg(
-        F.max_by(F.struct("severite", "valeur", "seuil", "resolue_le"), F.col("closed").cast("int")).alias("r")
-    )
-    return final.select("regle", "r.severite", "r.valeur", "r.seuil", "declenchee_le", "r.resolue_le")
-
-
-def run_alert_stream(
-    spark: SparkSession,
-    source: str,
-    out_root: str,
-    files_per_batch: int = 1,
-):
-    """Run the alert engine over reading files as a stream, draining what is available.
-
-    Returns the path of the incident change log (read it with ``incidents_from_log``).
-    """
-    incidents_path = os.path.join(out_root, "incident_changes")
+def run_alert_stream(spark: SparkSession, source: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
+    """Run the alert engine over the files of readings at ``source`` until all are read; return the incident table."""
+    checkpoint_root(spark)
+    state = AlertState(spark, out_root)
     readings = spark.readStream.schema(READING_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        log_incident_changes(spark, incidents_path, df)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        state.save(batch_id, fold_batch(spark, batch, state.open_after(batch_id - 1)).checkpoint())
 
-    q = (
-        incident_stream(spark, readings)
-        .writeStream.outputMode("update")
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", os.path.join(out_root, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return incidents_path
+    stream = readings.writeStream.foreachBatch(on_batch).option("checkpointLocation", os.path.join(out_root, "_checkpoint"))
+    stream.trigger(availableNow=True).start().awaitTermination()
+    return state.incidents()

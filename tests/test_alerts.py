@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from questline.functions.time import as_timestamp
 from questline.operators import alerts
-from questline.streaming.alerts import incidents_from_log, run_alert_stream
+from questline.streaming.alerts import fold_batch, run_alert_stream
 
 READING_DDL = "reading_id bigint, regle string, valeur double, mesure_le timestamp"
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -97,9 +97,9 @@ def test_stream_restart_equals_batch(spark, scratch):
     for f in os.listdir(rest):
         if f.endswith(".parquet"):
             shutil.copy(os.path.join(rest, f), os.path.join(src, "part1", "zz-" + f))
-    path = run_alert_stream(spark, os.path.join(src, "part1"), out)
+    found = run_alert_stream(spark, os.path.join(src, "part1"), out)
     cols = ["regle", "severite", "valeur", "seuil", "declenchee_le", "resolue_le"]
-    assert sorted(incidents_from_log(spark, path).select(*cols).collect()) == sorted(batch.select(*cols).collect())
+    assert sorted(found.collect()) == sorted(batch.select(*cols).collect())
 
 
 def test_bucketed_scan_equals_across_bucket_sizes(spark):
@@ -128,3 +128,19 @@ def test_bucketed_scan_equals_across_bucket_sizes(spark):
         expect.append((open_at[0], open_at[1], None))
     naive = lambda x: x.replace(tzinfo=None) if x else None
     assert [(r["declenchee_le"], r["valeur"], r["resolue_le"]) for r in by_day] == [(naive(a), b, naive(c)) for a, b, c in expect]
+
+
+def test_any_division_into_batches_gives_the_same_incidents(spark):
+    values = [95.0, 10.0, None, 91.0, 5.0, 5.0, 99.0, 98.0, 97.0, 1.0, None]
+    rows = [(i, rule, v, _t(400 * (i // 2))) for i, v in enumerate(values) for rule in ("fraicheur_frequentation", "latence_pipeline")]
+    readings = spark.createDataFrame(rows, READING_DDL)
+    whole = alerts.evaluate_alerts(spark, alerts.rule_evaluations(spark, readings))
+    key = lambda r: str(r[:6])
+    want = sorted(map(tuple, whole.select("regle", "severite", "valeur", "seuil", "declenchee_le", "resolue_le").collect()), key=key)
+    for cuts in ([0, 4, 11], [0, 1, 2, 3, 7, 8, 11]):
+        carried, closed = whole.limit(0).select("regle", "severite", "valeur", "seuil", "declenchee_le", "resolue_le"), []
+        for a, b in zip(cuts, cuts[1:]):
+            found = fold_batch(spark, readings.filter(F.col("reading_id").between(a, b - 1)), carried).checkpoint()
+            closed += found.filter("resolue_le is not null").collect()
+            carried = found.filter("resolue_le is null")
+        assert sorted(map(tuple, closed + carried.collect()), key=key) == want

@@ -40,7 +40,7 @@ def test_summaries_follow_late_and_repeated_events(spark, scratch):
     batch(player(0, 2, 5), player(1, 1, 20, delay=90), player(2, 1, 70))
     read = lambda: {r.hour.hour: (r.samples, r.titles, r.last_sample.minute, r.delay_sum_s, r.delay_max_s) for r in summary_table(spark, paths.summaries).collect()}
     assert read() == {10: (2, [1, 2], 20, 120.0, 90.0), 11: (1, [1], 10, 30.0, 30.0)}
-    batch(player(3, 1, 50, delay=100000), player(4, 1, 20, count=9), player(5, 3, 30), player(6, 1, 30, count=-1))  # late, repeated, unknown, invalid
+    batch(player(3, 1, 50, delay=100000), player(4, 1, 20, count=9, delay=200), player(5, 3, 30), player(6, 1, 30, count=-1))  # late, repeated, unknown, invalid
     assert read() == {10: (3, [1, 2], 50, 100120.0, 100000.0), 11: (1, [1], 10, 30.0, 30.0)}
 
 

@@ -16,49 +16,42 @@ def _archive(spark, rows):
 
 
 def test_player_counts(spark):
-    rows = [
-        (1, bronze.PLAYERS, "10", '{"response":{"player_count":18342,"result":1}}', None),
-        (2, bronze.PLAYERS, "10", '{"response":{"result":42}}', None),
-        (3, bronze.PLAYERS, "10", '{"response":{"result":1}}', None),
-        (4, bronze.PLAYERS, "10", '{"response":{"player_count":0,"result":1}}', None),
-        (5, bronze.PLAYERS, "10", "{}", None),
-        (6, bronze.PLAYERS, "10", '{"response": {"player_c', None),  # truncated body, made up for the test
-        (7, bronze.PLAYERS, "10", None, "ReadTimeout"),
-    ]
-    got = {r["reponse_id"]: (r["player_count"], r["motif_rejet"]) for r in bronze.decode_player_counts(_archive(spark, rows)).collect()}
-    assert got[1] == (18342, None)
-    assert got[2] == (None, "result=42")
-    assert got[3] == (None, "player_count absent de la reponse")
-    assert got[4] == (0, None)
-    assert got[5] == (None, "result=None")
-    assert got[6][0] is None and got[6][1]
-    assert 7 not in got
+    """Made-up bodies: a count, zero, other results, texts and numbers that no table holds."""
+    bodies = {
+        '{"response": {"result": 1, "player_count": 73}}': (73, None),
+        '{"response":{"player_count":0,"result":1}}': (0, None),
+        '{"response":{"result":42}}': (None, "result=42"),
+        '{"response":{"result":"1","player_count":73}}': (None, "result=1"),
+        '{"response":{"result":null,"player_count":73}}': (None, "result=None"),
+        '{"response":{"result":1}}': (None, "player_count absent de la reponse"),
+        '{"response":{"result":1,"player_count":2147483648}}': (None, bronze.REASON_OUT_OF_RANGE),
+        "{}": (None, "result=None"),
+        '{"response": {"resu': (None, "result=None"),
+    }
+    rows = [(n, bronze.PLAYERS, "10", body, None) for n, body in enumerate(bodies)] + [(99, bronze.PLAYERS, "10", None, "ReadTimeout")]
+    got = {r.reponse_id: (r.player_count, r.motif_rejet) for r in bronze.decode_player_counts(_archive(spark, rows)).collect()}
+    assert got == dict(enumerate(bodies.values()))
 
 
 def test_prices(spark):
-    rows = [
-        (1, bronze.PRICES, "1313140", '{"1313140":{"success":true,"data":{"price_overview":{"currency":"EUR","initial":2299,"final":919,"discount_percent":60}}}}', None),
-        (2, bronze.PRICES, "570", '{"570":{"success":true,"data":{}}}', None),
-        (3, bronze.PRICES, "999999999", '{"999999999":{"success":false}}', None),
-        (4, bronze.PRICES, "5", '{"5":{"success":true,"data":{"price_overview":{"final":1399}}}}', None),
-        (5, bronze.PRICES, "5", '{"5":{"success":true,"data":[]}}', None),
-        (6, bronze.PRICES, "5", '{"6":{"success":true,"data":{"price_overview":{"final":1399}}}}', None),
-        (7, bronze.PRICES, "5", '{"5":{"success":true,"data":{"price_overview":{"final":0}}}}', None),
-        (8, bronze.PRICES, "5", '{"5":{"success":true,"data":{"price_overview":{"final":99}}}}', None),
-        (9, bronze.PRICES, "5", '{"5":{"success":true,"data":{"price_overview":{"final":100}}}}', None),
-        (10, bronze.PRICES, "5", '{"5":{"success":true,"data":{"price_overview":{"final":123456,"currency":"USD"}}}}', None),
-    ]
-    got = {r["reponse_id"]: r for r in bronze.decode_prices(_archive(spark, rows)).collect()}
-    assert (got[1]["price_final"], got[1]["price_initial"], got[1]["discount_percent"], got[1]["currency"]) == (
-        Decimal("9.19"), Decimal("22.99"), 60, "EUR")
-    assert got[2]["motif_rejet"] == "aucun price_overview expose"
-    assert got[3]["motif_rejet"] == "success=false cote Steam"
-    assert (got[4]["price_final"], got[4]["price_initial"], got[4]["discount_percent"]) == (Decimal("13.99"), Decimal("13.99"), 0)
-    assert got[5]["motif_rejet"] == "aucun price_overview expose"
-    assert got[6]["motif_rejet"] == "success=false cote Steam"
-    assert [got[i]["price_final"] for i in (7, 8, 9, 10)] == [Decimal("0.00"), Decimal("0.99"), Decimal("1.00"), Decimal("1234.56")]
-    assert got[10]["currency"] == "USD"
-    assert got[2]["price_final"] is None and got[2]["currency"] is None
+    """Made-up bodies: defaults, missing blocks, a success that is only a text, amounts that no table holds."""
+    block = lambda overview: f'{{"31":{{"success":true,"data":{{"price_overview":{overview}}}}}}}'
+    bodies = {
+        block('{"currency":"EUR","initial":4050,"final":1215,"discount_percent":70}'): (Decimal("12.15"), Decimal("40.50"), 70, "EUR", None),
+        block('{"final":123456,"currency":"USD"}'): (Decimal("1234.56"), Decimal("1234.56"), 0, "USD", None),
+        block('{"final":0}'): (Decimal("0.00"), Decimal("0.00"), 0, "EUR", None),
+        block('{"final":9999999999}'): (Decimal("99999999.99"), Decimal("99999999.99"), 0, "EUR", None),
+        block('{"final":10000000000}'): (None, None, None, None, bronze.REASON_OUT_OF_RANGE),
+        block('{"final":5,"discount_percent":40000}'): (None, None, None, None, bronze.REASON_OUT_OF_RANGE),
+        block("{}"): (None, None, None, None, "aucun price_overview expose"),
+        '{"31":{"success":true,"data":[]}}': (None, None, None, None, "aucun price_overview expose"),
+        '{"31":{"success":false}}': (None, None, None, None, "success=false cote Steam"),
+        '{"31":{"success":"true","data":{"price_overview":{"final":5}}}}': (None, None, None, None, "success=false cote Steam"),
+        '{"32":{"success":true,"data":{"price_overview":{"final":5}}}}': (None, None, None, None, "success=false cote Steam"),
+    }
+    rows = [(n, bronze.PRICES, "31", body, None) for n, body in enumerate(bodies)]
+    got = {r.reponse_id: tuple(r)[3:] for r in bronze.decode_prices(_archive(spark, rows)).collect()}
+    assert got == dict(enumerate(bodies.values()))
 
 
 def test_audience(spark):
