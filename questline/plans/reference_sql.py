@@ -69,6 +69,14 @@ _PREFIXES = {
     "duplicate_counts": _EVENTS,
     "ingestion_gate": _EVENTS + _RUNS,
     "supervision_metrics": _MONITOR,
+    "metrics_from_summaries": _MONITOR,
+    "promote_by_offsets": _GOLD,
+    "maintain_ingestion_summaries": _EVENTS,
+    "audience_peaks": _EVENTS,
+    "audience_lead": _GOLD,
+    "audience_languages": _ARCHIVE,
+    "game_market_sheet": _GOLD,
+    "trace_daily_figures": _GOLD,
     "platform_status": _MONITOR,
     "supervision_heartbeat": _MONITOR,
 }
