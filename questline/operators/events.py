@@ -108,9 +108,9 @@ def validate(parsed: DataFrame, mapping: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_known_id")
 
 
-def quarantine(validated: DataFrame) -> DataFrame:
-    """Messages refused by validation, with the first failed rule."""
-    return validated.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
+def quarantine(validated: DataFrame, *more: str) -> DataFrame:
+    """Messages refused by validation, with the first failed rule and ``more`` of their columns."""
+    return validated.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason", *more)
 
 
 def valid_rows(validated: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from questline.streaming.ingest import IngestPaths, stored_table
 from questline.streaming.summaries import RecentEvents, summary_table
 
 SOURCE = ["topic", "partition"]
-RUN_CUTS = ("2026-03-15T00:00:00+00:00", "2026-03-30T00:00:00+00:00")
+RUN_CUTS = ("2026-03-29T00:00:00+00:00",)
 
 
 def new_messages(spark: SparkSession, messages: DataFrame, offsets_path: str) -> tuple[DataFrame, DataFrame]:
@@ -114,7 +114,7 @@ def stored_indicators(spark: SparkSession, silver: IngestPaths, paths: GoldPaths
 
 
 def _promoted(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> tuple[Platform, IngestPaths, GoldPaths]:
-    """Promote the folder's topic in three runs, as if its messages had arrived between them."""
+    """Promote the folder's topic in two runs, as if its messages had arrived between them."""
     root = fresh_folder(spark, "daily")
     silver, paths = IngestPaths(os.path.join(root, "silver")), GoldPaths(os.path.join(root, "gold"))
     p = Platform(spark, folder, as_of)
@@ -126,7 +126,7 @@ def _promoted(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> t
 
 
 def promote_by_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    """The popularity fact after three daily runs that each read only new messages."""
+    """The popularity fact after two daily runs that each read only new messages."""
     _, _, paths = _promoted(spark, folder)
     return spark.read.parquet(paths.popularity).select(*gold.POPULARITY_COLUMNS)
 

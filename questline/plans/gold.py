@@ -171,31 +171,37 @@ def promote(
     return report
 
 
+def refresh_facts(spark: SparkSession, silver: IngestPaths, paths: GoldPaths, days: list) -> tuple[DataFrame, WriteReport]:
+    """Bring the popularity facts of ``days`` in line with the stored events; return those that changed and what was written.
+
+    Only days with a changed fact are written.
+    """
+    stored = stored_table(spark, silver, days)
+    dim = spark.read.parquet(paths.dim_games)
+    facts = gold.popularity_facts(stats.daily_player_figures(stored), dim, stats.daily_viewer_figures(stored))
+    current = read_or_none(spark, paths.popularity)
+    current = facts.limit(0) if current is None else current.select(*gold.POPULARITY_COLUMNS).filter(F.col("day").isin(days))
+    changed = gold.changed_popularity(current, facts).checkpoint(eager=True)
+    if changed.isEmpty():
+        return changed, WriteReport()
+    return changed, merge_table(
+        spark, paths.popularity, changed.drop("change"), gold.POPULARITY_KEY, gold.merge_popularity, partition_by="day", check_unique=False
+    )
+
+
 def promote_messages(
     spark: SparkSession, messages: DataFrame, mapping: DataFrame, silver: IngestPaths, paths: GoldPaths, more_days: list | None = None
 ) -> tuple[DataFrame, WriteReport, dict[str, int]]:
     """Store ``messages`` and write only the popularity facts that they change.
 
-    Only the days that the messages report on, and ``more_days``, are read, and only
-    days with a changed fact are written. Returns those facts, what was written and
-    the counts of the ingestion.
+    Only the days that the messages report on, and ``more_days``, are read. Returns
+    those facts, what was written and the counts of the ingestion.
     """
     checkpoint_root(spark)
     counts = ingest_batch(spark, messages, mapping, silver, with_summaries=True)
     valid = events.valid_rows(events.validate(events.parse_messages(messages), mapping))
     days = sorted({*touched_values(valid.select(F.to_date("collected_at").alias("day")), "day"), *(more_days or [])})
-    stored = stored_table(spark, silver, days)
-    dim = spark.read.parquet(paths.dim_games)
-    facts = gold.popularity_facts(stats.daily_player_figures(stored), dim, stats.daily_viewer_figures(stored))
-    current = read_or_none(spark, paths.popularity)
-    current = facts.limit(0) if current is None else current.select(*gold.POPULARITY_COLUMNS).filter(F.col("day").isin(days))
-    changed = gold.changed_popularity(current, facts).checkpoint(eager=True)
-    report = WriteReport()
-    if not changed.isEmpty():
-        report = merge_table(
-            spark, paths.popularity, changed.drop("change"), gold.POPULARITY_KEY, gold.merge_popularity, partition_by="day", check_unique=False
-        )
-    return changed, report, counts
+    return *refresh_facts(spark, silver, paths, days), counts
 
 
 def promote_late(spark: SparkSession, messages: DataFrame, mapping: DataFrame, silver: IngestPaths, paths: GoldPaths) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questline.operators import alerts, events, monitoring, quality, stats
+from questline.operators import alerts, events, monitoring, quality, stats, thresholds
 from questline.plans.platform import DEFAULT_AS_OF, Platform
 from questline.session import checkpoint_root, fresh_folder
 from questline.sources.lake import overwrite_table, read_or_none
@@ -196,6 +196,12 @@ def table_delivery(spark: SparkSession, path: str):
     return deliver
 
 
+def review_alert_thresholds(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Quarterly review: which thresholds never fire and which fire too often."""
+    p = Platform(spark, folder, as_of)
+    return thresholds.review_thresholds(p.tables.metric_readings, alerts.rules_table(spark), p.as_of)
+
+
 def notify_alert_changes(spark: SparkSession, folder: str) -> DataFrame:
     """A first run: announce the open critical incidents in a table of notifications."""
     out = fresh_folder(spark, "notifications")

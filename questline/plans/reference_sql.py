@@ -61,6 +61,7 @@ _PREFIXES = {
     "streaming_alert_lifecycle": _RULES,
     "open_alerts": _RULES,
     "recent_alerts": _RULES,
+    "review_alert_thresholds": _RULES,
     "notify_alert_changes": _RULES,
     "incident_report": _RULES,
     "build_panel": ["_panel.sql"],

@@ -134,7 +134,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, mapping: DataFrame, path
     """Validate, quarantine and store one micro-batch; return its counters."""
     checkpoint_root(spark)
     validated = events.validate(events.parse_messages(batch), mapping).checkpoint(eager=True)
-    refused = events.quarantine(validated)
+    refused = events.quarantine(validated, "timestamp")
     q = append_new(spark, paths.quarantine, refused, ["topic", "partition", "offset"])
     # deduplicated once: each target's append reads it twice (touched days, then the write)
     rows = (
