@@ -17,6 +17,18 @@ def test_article_without_furniture(spark):
     assert found == {1: ("Head & line\nOne two\nthree", 25), 2: ("", 0), 3: ("", 0), 4: (" ".join(["long"] * 50_000), 249_999)}
 
 
+def test_names_around_the_article_do_not_hide_it(spark):
+    article = "<article><h2 class='promo-title'>Head</h2><p>Text<p class=advert>buy<p class='cookie-notice'>ok?</article>"
+    pages = [
+        f'<body class="no-sidebar"><nav>menu</nav>{article}</body>', f"<body class=has-sidebar>{article}<div class=sidebar>more</div>", f"<form>{article}<select>a</select></form>",
+        "<article id=social><h2>Head</h2>Text</article>", f"<main>{article}<div class=comments><article>first!</article></div></main>",
+    ]
+    rows = [(None if i else 7, f"http://h/{i}", p) for i, p in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert sorted((r.url, r.text) for r in found) == [(f"http://h/{i}", "Head\nText") for i in range(5)]
+    assert page_text.extract_text(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []
+
+
 def test_repeated_text_outside_articles_goes(spark):
     common = "call us any day between nine and five for help"
     rows = [(i, f"http://h/{i}", f"<div>own{i} words{i}</div><div>{common}</div><article>{common}</article>") for i in range(5)]
@@ -25,7 +37,7 @@ def test_repeated_text_outside_articles_goes(spark):
 
 
 def test_large_hosts_lose_the_same_boilerplate(spark, monkeypatch):
-    monkeypatch.setattr(page_text, "GROUP_CHARS", 150)
+    monkeypatch.setattr(page_text, "GROUP_WORDS", 60)
     notice, rare = "our office is closed on the first of may", "this text is on two pages only so it stays"
     rows = [(i, f"http://h/{i}", f"<div>own{i} words{i}</div><div>{notice if i < 4 else rare if i < 6 else ''}</div>") for i in range(40)]
     found = page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
