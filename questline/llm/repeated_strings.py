@@ -54,12 +54,12 @@ def window_runs(data: np.ndarray, length: int = LENGTH, sample: int = SAMPLE) ->
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, sample: int = SAMPLE) -> DataFrame:
     """``<key>, n_bytes, n_removed, n_spans, kept`` for every row of ``docs``; ``kept`` is binary.
 
-    Keys must be unique. Strings are judged on the texts as given, and a null
-    text is empty. Cuts may fall inside a character, so what is kept are bytes.
+    Rows are told apart by a hash of key and text, so keys may be null or
+    repeated. Strings are judged on the texts as given, and a null text is empty. Cuts may fall inside a character, so what is kept are bytes.
     """
     half = length // 2
-    rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    kind = dict(rows.dtypes)["doc"]
+    rows = docs.select(F.xxhash64(F.col(key), F.col(text)).alias("doc"), F.col(key).alias("key"), F.col(text).alias("text"))
+    kind = dict(rows.dtypes)["key"]
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +71,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                         ["doc", "start", "count", "owner", "stretch"],
                     )
 
-    runs = rows.mapInArrow(find_runs, f"doc {kind}, start bigint, count bigint, owner bigint, stretch bigint")  # made twice: ranking costs less than keeping a row per run
+    runs = rows.select("doc", "text").mapInArrow(find_runs, "doc bigint, start bigint, count bigint, owner bigint, stretch bigint")  # made twice: ranking costs less than keeping a row per run
     one = F.min(F.struct("doc", "start", "count")).alias("one")
     alike = Window.partitionBy("owner")
     stretches = runs.groupBy("owner", "stretch").agg(F.count(F.lit(1)).alias("n"), one)
@@ -96,7 +96,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 yield pa.RecordBatch.from_arrays([pa.repeat(doc, len(at)), pa.array(np.where(open_, at, -1)), pa.array(pair)], ["doc", "start", "pair"])
 
     # joined like the last step below, so that both share one shuffle of the texts
-    pairs = rows.join(edges, "doc", "left").mapInArrow(rank_pairs, f"doc {kind}, start bigint, pair bigint")
+    pairs = rows.join(edges, "doc", "left").mapInArrow(rank_pairs, "doc bigint, start bigint, pair bigint")
     same = Window.partitionBy("pair")
     single = pairs.withColumn("n", F.count(F.lit(1)).over(same)).filter("n > 1 and start >= 0").select("doc", "start", F.lit(1).cast("bigint").alias("count"))
 
@@ -117,10 +117,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 removed.append(int(gone.sum()))
                 pieces.append(int((np.diff(np.r_[False, gone].astype(np.int8)) > 0).sum()))
                 kept.append(data[~gone].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(sizes), pa.array(removed), pa.array(pieces), pa.array(kept, pa.binary())], ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes), pa.array(removed), pa.array(pieces), pa.array(kept, pa.binary())], ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    result = rows.join(spans, "doc", "left").mapInArrow(cut, f"doc {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    return result.withColumnRenamed("doc", key)
+    result = rows.join(spans, "doc", "left").mapInArrow(cut, f"key {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return result.withColumnRenamed("key", key)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

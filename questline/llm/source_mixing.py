@@ -204,17 +204,20 @@ def words_taken(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id, size, source_size, target, taken`` for every document.
 
     ``taken`` counts the words the mix takes of a document, repeats included.
-    Texts that are null or without words have size 0 and give nothing.
+    Texts that are null or without words have size 0 and give nothing. Keys may
+    be null or repeated: every row of ``docs`` has a row of its own.
     """
     packing = pack(docs, block_words=block_words)
     spark = docs.sparkSession
     known = spark.createDataFrame([(s.number, s.size, s.target) for s in packing.plan], "source_no bigint, source_size bigint, target double")
     uses = mix_slots(spark, packing.plan).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses"))
     end = F.col("start") + F.col("size")
-    parts = packing.docs.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)))))
+    # no two documents with words start at one place of a source, so rows that share a key stay apart
+    parts = packing.docs.filter("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))))
     overlap = F.least(end, (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
     taken = parts.join(uses.hint("merge"), ["source_no", "block"], "left").groupBy("doc", "source_no", "size", "start").agg(F.coalesce(F.sum(overlap * F.col("uses")), F.lit(0)).alias("taken"))
-    return taken.join(F.broadcast(known), "source_no").select(F.col("doc").alias("doc_id"), "size", "source_size", "target", "taken")
+    nothing = packing.docs.filter("size = 0").select("doc", "source_no", "size", "start", F.lit(0).cast("bigint").alias("taken"))
+    return taken.unionByName(nothing).join(F.broadcast(known), "source_no").select(F.col("doc").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
 def _pieces(block_words: int) -> Column:

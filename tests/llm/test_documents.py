@@ -232,3 +232,18 @@ def test_empty_table(spark):
     for result in (near_duplicates.near_duplicates(none), repeated_strings.remove_repeats(none), source_mixing.words_taken(none),
                    class_model.score_texts(none, F.lit(True)), none.select(language_id.identify(F.col("text"), language_id.fit_profiles(none)))):
         assert result.count() == 0
+
+
+def test_rows_without_a_key_of_their_own(spark):
+    """Null and repeated keys, equal and different texts under one key, and empty tables."""
+    same = "the same long line of text " * 4
+    rows = [(None, same, "a"), (None, "nothing like it", "a"), (5, same, "a"), (5, "another text", "a"), (5, "another text", "a"), (6, None, "b"), (6, None, "b"), (None, "", "b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = repeated_strings.remove_repeats(docs, length=20, sample=5).collect()
+    got = sorted((str(r.doc_id), r.n_bytes, r.n_removed) for r in found)
+    long = len(same)
+    assert got == sorted([("None", long, long), ("5", long, long), ("None", 15, 0), ("5", 12, 0), ("5", 12, 0), ("6", 0, 0), ("6", 0, 0), ("None", 0, 0)])
+    assert repeated_strings.remove_repeats(docs.limit(0)).collect() == []
+    shares = source_mixing.words_taken(docs).collect()
+    assert sorted((str(r.doc_id), r["size"]) for r in shares) == sorted((str(i), len((t or "").split())) for i, t, _ in rows)
+    assert source_mixing.words_taken(docs.limit(0)).collect() == []
