@@ -29,9 +29,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(COLUMNS)
+    """Keep one document of every group of near copies.
+
+    Rows are told apart by a hash of id and text, so that documents without an
+    id, or with an id that others have too, are judged by their text alone.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    kept = near_duplicates(rows, key="_row").filter("_row = component_id").select("_row").distinct()
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(COLUMNS)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
