@@ -249,7 +249,12 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
     def cleaned(texts: pa.Array, kinds: pa.Array, gone: pa.Array) -> pa.Array:
         return pa.array([_cleaned(t.as_py(), k.as_py(), g.as_py()) for t, k, g in zip(texts, kinds, gone)], pa.string())
 
-    found = blocks.join(repeated, "row", "left").select(F.col("key").alias(key), F.col("url").alias(url), cleaned("texts", "kinds", "gone").alias("text"))
+    # repeated words matter only where text beside the main element may stay; other pages need not be moved
+    beside = F.array_contains("kinds", BESIDE)
+    joined = blocks.filter(beside).join(repeated, "row", "left")
+    others = blocks.filter(~beside).withColumn("gone", F.lit(None).cast("binary"))
+    columns = [F.col("key").alias(key), F.col("url").alias(url), cleaned("texts", "kinds", "gone").alias("text")]
+    found = joined.select(*columns).unionByName(others.select(*columns))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

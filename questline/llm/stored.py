@@ -10,5 +10,5 @@ from questline.session import fresh_folder
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet and read again: smaller than a checkpoint, and as safe."""
     path = fresh_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
