@@ -15,7 +15,8 @@ after the class before, times that of the word in its class:
 
 The vocabulary grows with the corpus and is never broadcast. Documents are
 dealt into chunks, which number their words, and words into buckets. A sweep
-sends what each chunk counted to the buckets, and the new classes back.
+sends what each chunk counted to the buckets, and the new classes back. The
+numbered texts are stored by chunk, and the words by bucket: neither moves again.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questline.llm.stored import stored
+from questline.llm.stored import stored, stored_by
 from questline.sources.tables import read_table
 
 CORE_WORDS = 500
@@ -38,6 +40,7 @@ LEAST_GAIN = 0.005  # share by which a sweep over all words must raise the infor
 DISCOUNT = 0.5
 SMOOTHING = 0.1  # added to every class transition
 CHUNK_CHARS = 24_000_000
+MOST_PARTS = 20_000  # parts in which texts and words are stored; a part may hold many chunks or buckets
 SLICE_WORDS = 40_000  # words whose neighbours are held as a full matrix at once
 END = b"\n"  # no word holds white space
 UNSEEN = 255
@@ -55,6 +58,15 @@ def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Small integers, compressed with equal bytes of all values side by side."""
+    return zstandard.compress(values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def _summed(rows: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     """The sum of the integer arrays in the one binary column of ``rows``."""
     size = int(np.prod(shape))
@@ -156,32 +168,30 @@ def commonest(counted: DataFrame) -> list[int]:
     return [r["bucket"] for r in tops.orderBy(F.desc("n"), "word").limit(CORE_WORDS).collect()]
 
 
-def _core_labels(words: pa.Table, core: dict[int, list[int]], other: int) -> list[np.ndarray]:
-    """For each row of ``words`` the labels of its core words, and ``other`` for the rest."""
-    found = []
-    for bucket, ids in zip(words.column("bucket").to_pylist(), words.column("ids").to_pylist()):
-        labels = np.array([*core.get(bucket, []), other])
-        found.append(labels[np.minimum(np.frombuffer(ids, dtype=np.int32), len(labels) - 1)])
-    return found
+def label_core(listed: DataFrame, core: dict[int, list[int]], other: int) -> DataFrame:
+    """``chunk, bucket, classes``: the labels of the core words, and ``other`` for the rest."""
 
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for bucket, ids in zip(batch.column("bucket").to_pylist(), batch.column("ids")):
+                labels = np.array([*core.get(bucket, []), other], dtype=np.uint16)
+                found.append(labels[np.minimum(np.frombuffer(ids.as_py(), dtype=np.int32), len(labels) - 1)].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("chunk"), batch.column("bucket"), pa.array(found, pa.binary())], ["chunk", "bucket", "classes"])
 
-def _labels(words: pa.Table, core: dict[int, list[int]], other: int) -> list[np.ndarray]:
-    """The classes in each row of ``words``, or the labels of ``core`` where there are none yet."""
-    if words.column("classes").null_count:
-        return _core_labels(words, core, other)
-    return [np.frombuffer(c, dtype=np.uint8) for c in words.column("classes").to_pylist()]
+    return listed.select("chunk", "bucket", "ids").mapInArrow(label, "chunk bigint, bucket bigint, classes binary")
 
 
-def label_bigrams(docs: DataFrame, words: DataFrame, labels: int, core: dict[int, list[int]]) -> np.ndarray:
+def label_bigrams(docs: DataFrame, words: DataFrame, labels: int) -> np.ndarray:
     """Counts of neighbouring labels; the last two indices are words without a label and the text's edge."""
 
     def count(texts: pa.Table, known: pa.Table) -> pa.Table:
-        of = np.concatenate([[labels + 1], *_labels(known.sort_by("bucket"), core, labels)]).astype(np.int64)
+        of = np.r_[labels + 1, np.minimum(_joined(known.sort_by("bucket").column("classes"), np.uint16), labels)].astype(np.int64)
         at = of[_joined(texts.column("codes"), np.int32)]
         total = np.bincount(np.r_[labels + 1, at[:-1]] * (labels + 2) + at, minlength=(labels + 2) ** 2)
         return pa.table({"n": pa.array([total.tobytes()], pa.binary())})
 
-    cells = docs.groupBy("chunk").cogroup(words.select("chunk", "bucket", "ids", "classes").groupBy("chunk")).applyInArrow(count, "n binary")
+    cells = docs.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInArrow(count, "n binary")
     return _summed(cells, (labels + 2, labels + 2))
 
 
@@ -223,33 +233,33 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS)
     return of
 
 
-def neighbour_classes(docs: DataFrame, words: DataFrame, core: dict[int, list[int]]) -> DataFrame:
+def neighbour_classes(docs: DataFrame, words: DataFrame) -> DataFrame:
     """How often each label stands before and after each word, by chunk and bucket.
 
-    ``cells`` are places in a matrix of the row's words by ``BESIDE``, ``times``
-    their counts. Where ``words`` has no classes yet, those of ``core`` hold.
+    ``steps`` lead from one place to the next in a matrix of the row's words by
+    ``BESIDE``; ``times`` are the counts there.
     """
 
     def count(texts: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("bucket")
-        classes = _labels(known, core, OTHER)
-        starts = np.cumsum([1, *map(len, classes)])
+        classes = _joined(known.column("classes"), np.uint16)
+        starts = np.cumsum([1, *[len(c) // 2 for c in known.column("classes").to_pylist()]])
         codes = _joined(texts.column("codes"), np.int32)
-        label = np.concatenate([[EDGE], *classes]).astype(np.int64)[codes]
+        label = np.r_[EDGE, np.minimum(classes, OTHER)].astype(np.int32)[codes]
         at = np.flatnonzero(codes)  # every text ends with 0
-        row = codes[at].astype(np.int64) * BESIDE
-        cells, times = np.unique(np.r_[row + np.r_[EDGE, label][at], row + BESIDE // 2 + label[at + 1]], return_counts=True)
+        row = codes[at] * np.int32(BESIDE)  # a chunk has far fewer words than would overflow
+        cells, times = np.unique(np.concatenate([row + np.r_[np.int32(EDGE), label][at], row + np.int32(BESIDE // 2) + label[at + 1]]), return_counts=True)
         cut = np.searchsorted(cells, starts * BESIDE)
         parts = list(zip(starts.tolist(), cut[:-1].tolist(), cut[1:].tolist()))
-        return known.select(["chunk", "bucket", "ids"]).append_column(
-            "cells", pa.array([(cells[a:b] - s * BESIDE).astype(np.int32).tobytes() for s, a, b in parts], pa.binary())
-        ).append_column("times", pa.array([times[a:b].astype(np.int32).tobytes() for _, a, b in parts], pa.binary()))
+        return known.select(["chunk", "bucket"]).append_column(
+            "steps", pa.array([_packed(np.diff(cells[a:b], prepend=s * BESIDE)) for s, a, b in parts], pa.binary())
+        ).append_column("times", pa.array([_packed(times[a:b]) for _, a, b in parts], pa.binary()))
 
-    schema = "chunk bigint, bucket bigint, ids binary, cells binary, times binary"
-    return docs.groupBy("chunk").cogroup(words.select("chunk", "bucket", "ids", "classes").groupBy("chunk")).applyInArrow(count, schema)
+    schema = "chunk bigint, bucket bigint, steps binary, times binary"
+    return docs.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInArrow(count, schema)
 
 
-def choose_classes(counted: DataFrame, between: np.ndarray) -> DataFrame:
+def choose_classes(listed: DataFrame, counted: DataFrame, between: np.ndarray) -> DataFrame:
     """Each word's likeliest class by its neighbours in all texts.
 
     Words whose neighbours all lack a class are spread over the classes, so that
@@ -261,15 +271,16 @@ def choose_classes(counted: DataFrame, between: np.ndarray) -> DataFrame:
     fit = np.stack([between[:, :CLASSES], between[:CLASSES].T]) + SMOOTHING
     fit = np.log(fit / fit.sum(axis=1, keepdims=True)).reshape(BESIDE, CLASSES)
 
-    def choose(bucket: pa.Table) -> pa.Table:
-        ids = [np.frombuffer(x, dtype=np.int32) for x in bucket.column("ids").to_pylist()]
+    def choose(words: pa.Table, beside: pa.Table) -> pa.Table:
+        words, beside = words.sort_by("chunk"), beside.sort_by("chunk")
+        ids = [np.frombuffer(x, dtype=np.int32) for x in words.column("ids").to_pylist()]
         keys = []
-        for own, x in zip(ids, bucket.column("cells").to_pylist()):
-            word, label = np.divmod(np.frombuffer(x, dtype=np.int32), BESIDE)
+        for own, x in zip(ids, beside.column("steps").to_pylist()):
+            word, label = np.divmod(np.cumsum(_unpacked(x)), BESIDE)
             keys.append(own[word].astype(np.int64) * BESIDE + label)
-        key, times = np.concatenate(keys), _joined(bucket.column("times"), np.int32)
+        key, times = np.concatenate(keys), np.concatenate([_unpacked(x) for x in beside.column("times").to_pylist()])
         size = 1 + max(int(x.max()) for x in ids)
-        classes, totals = np.full(size, UNSEEN, dtype=np.uint8), np.zeros((2, CLASSES))
+        classes, totals = np.full(size, UNSEEN, dtype=np.uint16), np.zeros((2, CLASSES))
         for low in range(0, size, SLICE_WORDS):
             high = min(size, low + SLICE_WORDS)
             part = (key >= low * BESIDE) & (key < high * BESIDE)
@@ -281,13 +292,13 @@ def choose_classes(counted: DataFrame, between: np.ndarray) -> DataFrame:
             member = np.eye(CLASSES)[best]
             totals += [n @ member, (n > 0) @ member]
         return pa.table({
-            "chunk": pa.array([*bucket.column("chunk").to_pylist(), None], pa.int64()),
-            "bucket": pa.repeat(bucket.column("bucket")[0], len(ids) + 1),
+            "chunk": pa.array([*words.column("chunk").to_pylist(), None], pa.int64()),
+            "bucket": pa.repeat(words.column("bucket")[0], len(ids) + 1),
             "classes": pa.array([*[classes[x].tobytes() for x in ids], None], pa.binary()),
             "totals": pa.array([None] * len(ids) + [totals.round().astype(np.int64).tobytes()], pa.binary()),
         })
 
-    return counted.groupBy("bucket").applyInArrow(choose, "chunk bigint, bucket bigint, classes binary, totals binary")
+    return listed.select("chunk", "bucket", "ids").groupBy("bucket").cogroup(counted.groupBy("bucket")).applyInArrow(choose, "chunk bigint, bucket bigint, classes binary, totals binary")
 
 
 def _information(between: np.ndarray) -> float:
@@ -300,27 +311,26 @@ def _information(between: np.ndarray) -> float:
 def word_classes(docs: DataFrame, counted: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """The words of each chunk with their classes, and the tokens and the words of each class."""
     listed = counted.filter("chunk is not null").select("chunk", "bucket", "ids", "n")
-    words = listed.withColumn("classes", F.lit(None).cast("binary"))
     buckets = commonest(counted)
     places: dict[int, list[int]] = {}
     for i, b in enumerate(buckets):
         places.setdefault(b, []).append(i)
-    bigrams = label_bigrams(docs, words, len(buckets), places)
+    bigrams = label_bigrams(docs, label_core(listed, places, len(buckets)), len(buckets))
     of = exchange(bigrams)
-    core = {b: of[at].tolist() for b, at in places.items()}
+    words = label_core(listed, {b: of[at].tolist() for b, at in places.items()}, OTHER)
     member = np.eye(CLASSES + 2)[of]
     between, best = member.T @ bigrams @ member, -1.0
     for _ in range(SWEEPS):
-        found = stored(choose_classes(neighbour_classes(docs, words, core), between), "word-classes")
-        moved = listed.hint("merge").join(found.select("chunk", "bucket", "classes"), ["chunk", "bucket"])
-        between = label_bigrams(docs, moved, CLASSES, core)
+        found = stored(choose_classes(listed, neighbour_classes(docs, words), between), "word-classes")
+        moved = found.filter("chunk is not null").select("chunk", "bucket", "classes")
+        between = label_bigrams(docs, moved, CLASSES)
         before, now = best, _information(between)
         if now > before:
             words, kept, best = moved, found, now
         if before >= 0 and now <= before * (1 + LEAST_GAIN):
             break
     sizes, kinds = _summed(kept.filter("chunk is null").select("totals"), (2, CLASSES))
-    return words, sizes, kinds
+    return listed.select("chunk", "bucket", "n").hint("merge").join(words, ["chunk", "bucket"]), sizes, kinds
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -333,16 +343,17 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     rows = docs.select(F.col(key).alias("doc"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
     chars, ends = rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count_if("training")).first()
     chunks = 1 + chars // CHUNK_CHARS
-    numbered = stored(number_words(rows.withColumn("chunk", F.pmod(F.xxhash64("doc"), F.lit(chunks))), chunks), "word-numbers")
+    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("doc"), F.lit(chunks)))
+    numbered = stored_by(number_words(dealt, chunks), "chunk", min(chunks, MOST_PARTS), "word-numbers")
     texts = numbered.filter("bucket is null").select("chunk", "doc", "training", "codes")
-    counted = stored(count_words(numbered.filter("bucket is not null").select("chunk", "bucket", "words", "n")), "word-counts")
+    counted = stored_by(count_words(numbered.filter("bucket is not null").select("chunk", "bucket", "words", "n")), "bucket", min(chunks, MOST_PARTS), "word-counts")
     words, sizes, kinds = word_classes(texts.filter("training").select("chunk", "codes"), counted)
     total, distinct = int(sizes.sum()) + ends, int(kinds.sum()) + (ends > 0)
     sizes, kinds = np.maximum(np.r_[sizes, ends], 1), np.r_[kinds, 0]  # the end token is never unseen
 
     def encode(chunk: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("bucket")
-        n, kind = np.r_[ends, _joined(known.column("n"), np.int64)], np.r_[np.uint8(CLASSES), _joined(known.column("classes"), np.uint8)]
+        n, kind = np.r_[ends, _joined(known.column("n"), np.int64)], np.r_[np.uint16(CLASSES), _joined(known.column("classes"), np.uint16)]
         seen, place = n > 0, np.minimum(kind, CLASSES)
         kind = np.where(seen, kind, UNSEEN).astype(np.uint8)
         alone = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
