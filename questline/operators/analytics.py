@@ -41,6 +41,12 @@ def rolling_average(facts: DataFrame, rows: int = ROLLING_ROWS) -> DataFrame:
     )
 
 
+def last_facts(facts: DataFrame, rows: int = ROLLING_ROWS) -> DataFrame:
+    """The latest ``rows`` facts of each game: all that the rolling average of its last day needs."""
+    newest = Window.partitionBy("game_id").orderBy(F.col("day").desc())
+    return facts.withColumn("_age", F.row_number().over(newest)).filter(F.col("_age") <= rows).drop("_age")
+
+
 def rank_and_share(rows: DataFrame, by: list[str]) -> DataFrame:
     """Rank with gaps by ``avg_player_count`` (descending, NULLs last) and share of the group total.
 

@@ -3,8 +3,9 @@
 The promotion remembers the last offset it brought in from each partition of
 the topics. A run takes the messages beyond, stores them, and rewrites only the
 facts that they change. Integrity verdicts are kept per day, so a run checks
-the days it wrote and still reports a bad row of an older one. Monitoring reads
-the hourly summaries and verdicts that these runs maintain.
+the days it touched and still reports a bad row of an older one. Each game's last
+facts are kept too: the leaderboard needs no others. Monitoring reads the hourly
+summaries and verdicts that these runs maintain.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questline.functions.time import as_timestamp, parse_instant
-from questline.operators import gold, monitoring, quality, stats
+from questline.operators import analytics, gold, monitoring, quality, stats
 from questline.plans.gold import PROMOTION_COMPONENT, GoldPaths, GateError, promote_messages
 from questline.plans.monitoring import metric_rows
 from questline.plans.platform import DEFAULT_AS_OF, Platform
 from questline.session import checkpoint_root, fresh_folder
-from questline.sources.lake import merge_table, overwrite_table, read_or_none, touched_values
+from questline.sources.lake import merge_table, overwrite_table, path_exists, read_or_none, touched_values
 from questline.sources.runlog import RunLog
 from questline.streaming.ingest import IngestPaths, stored_table
 from questline.streaming.summaries import RecentEvents, summary_table
@@ -53,6 +54,20 @@ def refresh_verdicts(spark: SparkSession, paths: GoldPaths, days: list) -> None:
     merge_table(spark, paths.verdicts, verdicts, ["day"], replace, partition_by="day", check_unique=False)
 
 
+def refresh_tails(spark: SparkSession, paths: GoldPaths, days: list) -> None:
+    """Bring the stored last facts of each game in line with the facts of ``days``.
+
+    A late fact takes its place among them or is older than all of them. Only
+    the first run reads the whole history.
+    """
+    facts = spark.read.parquet(paths.popularity).select(*gold.POPULARITY_COLUMNS)
+    tails = read_or_none(spark, paths.tails)
+    if tails is not None:
+        fresh = facts.filter(F.col("day").isin(days))
+        facts = tails.join(fresh.select(*gold.POPULARITY_KEY), gold.POPULARITY_KEY, "left_anti").unionByName(fresh)
+    overwrite_table(spark, paths.tails, analytics.last_facts(facts))
+
+
 def promote_arrivals(spark: SparkSession, p: Platform, silver: IngestPaths, paths: GoldPaths) -> DataFrame:
     """Promote the messages that arrived since the last run; return the facts inserted or updated.
 
@@ -61,7 +76,8 @@ def promote_arrivals(spark: SparkSession, p: Platform, silver: IngestPaths, path
     Violated checks, those of older days included, mark the run as failed.
     """
     checkpoint_root(spark)
-    with RunLog(spark, paths.runs).run(PROMOTION_COMPONENT) as run:
+    log = RunLog(spark, paths.runs)
+    with log.run(PROMOTION_COMPONENT) as run:
         messages, ends = new_messages(spark, p.tables.topic_messages, paths.offsets)
         old = read_or_none(spark, paths.dim_games)
         dim = gold.merge_dim_games(p.tables.dim_games if old is None else old, p.mapping, p.as_of)
@@ -69,18 +85,22 @@ def promote_arrivals(spark: SparkSession, p: Platform, silver: IngestPaths, path
         added: list = []
         if old is not None:
             known = read_or_none(spark, paths.titles)
-            fresh = spark.read.parquet(paths.dim_games).select("game_id", "steam_appid").join(known.select("game_id"), "game_id", "left_anti").checkpoint()
+            fresh = spark.read.parquet(paths.dim_games).select("game_id", "steam_appid")
+            if known is not None:  # unless the first run failed
+                fresh = fresh.join(known.select("game_id"), "game_id", "left_anti")
+            fresh = fresh.checkpoint()
             if not fresh.isEmpty():
                 events = stored_table(spark, silver).join(fresh, "steam_appid", "left_semi")
                 added = touched_values(events.select(F.to_date("collected_at").alias("day")), "day")
-        changed, report, counts = promote_messages(spark, messages, p.mapping, silver, paths, added)
-        days = touched_values(changed, "day")
-        if days:
+        changed, report, counts, days = promote_messages(spark, messages, p.mapping, silver, paths, added)
+        if days and path_exists(spark, paths.popularity):  # also after a run that failed once its facts were written
             refresh_verdicts(spark, paths, days)
+            refresh_tails(spark, paths, days)
         overwrite_table(spark, paths.titles, spark.read.parquet(paths.dim_games).select("game_id").distinct())
         ends.write.mode("append").parquet(paths.offsets)
         run.records_in, run.records_written = counts["read"], report.inserted + report.updated
         run.error = failed_verdicts(spark, paths)
+    log.compact()
     return changed
 
 
@@ -131,6 +151,12 @@ def promote_by_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths.popularity).select(*gold.POPULARITY_COLUMNS)
 
 
+def leaderboard_from_tails(spark: SparkSession, folder: str) -> DataFrame:
+    """The genre leaderboard after the daily runs, from each game's last facts alone."""
+    _, _, paths = _promoted(spark, folder)
+    return analytics.genre_leaderboard(spark.read.parquet(paths.tails), spark.read.parquet(paths.dim_games))
+
+
 def metrics_from_summaries(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The six monitored indicators after the daily runs, without reading their messages again."""
     p, silver, paths = _promoted(spark, folder, as_of)

@@ -47,6 +47,7 @@ class GoldPaths:
         self.popularity = os.path.join(self.root, "fact_popularity_history")
         self.prices = os.path.join(self.root, "fact_prices")
         self.verdicts = os.path.join(self.root, "popularity_verdicts")
+        self.tails = os.path.join(self.root, "popularity_tails")
         self.offsets = os.path.join(self.root, "promoted_offsets")
         self.titles = os.path.join(self.root, "promoted_titles")
         self.runs = os.path.join(self.root, "run_events")
@@ -191,17 +192,17 @@ def refresh_facts(spark: SparkSession, silver: IngestPaths, paths: GoldPaths, da
 
 def promote_messages(
     spark: SparkSession, messages: DataFrame, mapping: DataFrame, silver: IngestPaths, paths: GoldPaths, more_days: list | None = None
-) -> tuple[DataFrame, WriteReport, dict[str, int]]:
+) -> tuple[DataFrame, WriteReport, dict[str, int], list]:
     """Store ``messages`` and write only the popularity facts that they change.
 
     Only the days that the messages report on, and ``more_days``, are read. Returns
-    those facts, what was written and the counts of the ingestion.
+    those facts, what was written, the counts of the ingestion and those days.
     """
     checkpoint_root(spark)
     counts = ingest_batch(spark, messages, mapping, silver, with_summaries=True)
     valid = events.valid_rows(events.validate(events.parse_messages(messages), mapping))
     days = sorted({*touched_values(valid.select(F.to_date("collected_at").alias("day")), "day"), *(more_days or [])})
-    return *refresh_facts(spark, silver, paths, days), counts
+    return *refresh_facts(spark, silver, paths, days), counts, days
 
 
 def promote_late(spark: SparkSession, messages: DataFrame, mapping: DataFrame, silver: IngestPaths, paths: GoldPaths) -> DataFrame:
@@ -210,7 +211,7 @@ def promote_late(spark: SparkSession, messages: DataFrame, mapping: DataFrame, s
     A run repeated after a failure finishes what is missing.
     """
     with RunLog(spark, paths.runs).run(PROMOTION_COMPONENT) as run:
-        changed, report, counts = promote_messages(spark, messages, mapping, silver, paths)
+        changed, report, counts, _ = promote_messages(spark, messages, mapping, silver, paths)
         run.records_in, run.records_written = counts["read"], report.inserted + report.updated
     return changed
 

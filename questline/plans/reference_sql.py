@@ -83,6 +83,10 @@ _PREFIXES = {
 }
 
 
+# Queries that reach the rows of another one by a shorter way.
+_SAME_ROWS = {"leaderboard_from_tails": "genre_leaderboard"}
+
+
 def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
@@ -99,4 +103,4 @@ def reference_sql() -> dict[str, str]:
             out[f.stem] = "WITH " + ",\n".join(parts) + "\n" + body
         else:
             out[f.stem] = body
-    return out
+    return out | {name: out[other] for name, other in _SAME_ROWS.items()}

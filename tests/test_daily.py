@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from questline.functions.time import as_timestamp
-from questline.operators import events, quality
+from questline.operators import analytics, events, quality
 from questline.plans import daily, gold, monitoring, silver
 from questline.plans.platform import Platform
 from questline.streaming.ingest import IngestPaths, ingest_batch, stored_table
@@ -68,12 +70,54 @@ def test_daily_runs_equal_a_full_promotion(spark, data_dir):
     facts = spark.read.parquet(paths.popularity).select(*gold.gold.POPULARITY_COLUMNS)
     assert same(facts, p.popularity)
     assert daily.promote_arrivals(spark, p, stored, paths).isEmpty()
+    tails = spark.read.parquet(paths.tails)
+    assert same(tails, analytics.last_facts(p.popularity))
+    assert same(analytics.genre_leaderboard(tails, p.dim), gold.genre_leaderboard(spark, folder))
     for as_of in ("2026-03-31T00:00:00+00:00", "2026-03-29T13:37:00+00:00"):
         found = daily.metric_rows(daily.stored_indicators(spark, stored, paths, p.mapping, p.tables.run_events, as_of))
         want = {r.regle: r.valeur for r in monitoring.supervision_metrics(spark, folder, as_of).collect()}
         assert {r.regle: r.valeur for r in found.collect()} == want
 
 
+def test_late_facts_refresh_the_tail(spark, scratch):
+    """A changed fact, one between stored ones, one older than a full tail and one before a short tail."""
+    paths = gold.GoldPaths(scratch)
+    day = lambda n: dt.date(2026, 3, n)
+    columns = "game_id string, steam_appid bigint, day date, avg_player_count decimal(12,2), max_player_count int, avg_viewer_count decimal(12,2), max_viewer_count int, gold_loaded_at timestamp"
+    kept = [c.split()[0] for c in columns.split(", ") if c.split()[0] in gold.gold.POPULARITY_COLUMNS]
+
+    def store(counts):
+        rows = [(g, 1, day(d), Decimal(n), n, None, None, T0) for (g, d), n in counts.items()]
+        spark.createDataFrame(rows, columns).select(*kept).write.mode("overwrite").parquet(paths.popularity)
+
+    counts = {("full", d): d for d in range(2, 20, 2)} | {("short", 10): 1, ("short", 12): 2}
+    store(counts)
+    daily.refresh_tails(spark, paths, [day(18)])
+    late = {("full", 16): 99, ("full", 13): 5, ("full", 3): 7, ("short", 3): 8}
+    store(counts | late)
+    daily.refresh_tails(spark, paths, [day(d) for d in (3, 13, 16)])
+    found = {(r.game_id, r.day.day): r.avg_player_count for r in spark.read.parquet(paths.tails).collect()}
+    assert found == {("full", 8): 8, ("full", 10): 10, ("full", 12): 12, ("full", 13): 5, ("full", 14): 14, ("full", 16): 99, ("full", 18): 18,
+                     ("short", 3): 8, ("short", 10): 1, ("short", 12): 2}
+
+
+def test_failed_run_is_made_up_for(spark, scratch, monkeypatch):
+    """Verdicts and tails of facts that a failed run had already written."""
+    silver_paths, paths, ids = IngestPaths(os.path.join(scratch, "s")), gold.GoldPaths(os.path.join(scratch, "g")), mapping(spark, 1)
+    p = Platform(spark, scratch)
+    dim = "game_id string, unified_name string, genre string, developer string, release_date date, metacritic_score smallint, critical_tier string, steam_appid bigint, twitch_game_id string, gog_slug string, rawg_id bigint, gold_loaded_at timestamp"
+    p.tables.replace("dim_games", spark.createDataFrame([], dim))
+    p.__dict__.update(mapping=ids)
+    p.tables.replace("topic_messages", spark.createDataFrame([player(0, 1, 0)], MESSAGES))
+    with monkeypatch.context() as broken:
+        broken.setattr(daily, "refresh_verdicts", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            daily.promote_arrivals(spark, p, silver_paths, paths)
+    assert daily.promote_arrivals(spark, p, silver_paths, paths).isEmpty()
+    assert spark.read.parquet(paths.verdicts).first()["facts"] == 1
+    assert spark.read.parquet(paths.tails).count() == 1
+
+
 def test_new_titles_get_their_earlier_facts(spark, scratch):
     """A title stored before it was active appears with its history once the dimension has it."""
     silver_paths, paths = IngestPaths(os.path.join(scratch, "s")), gold.GoldPaths(os.path.join(scratch, "g"))

@@ -100,3 +100,23 @@ def test_promotion_effect(spark):
     dim = spark.sql("SELECT 'a' AS game_id, 1L AS steam_appid, 'A' AS unified_name")
     rows = analytics.promotion_effect(facts, prices, dim).collect()
     assert [tuple(r) for r in rows] == [("a", 1, "A", 1, 1, 300.0, 100.0, 200.0)]
+
+
+def test_compacted_log_keeps_every_event_once(spark, scratch):
+    log = RunLog(spark, os.path.join(scratch, "runs"))
+    names = lambda: {f for f in os.listdir(log.path) if f.endswith(".parquet")}
+    for component in ("a", "b", "c"):
+        with log.run(component):
+            pass
+    events, before = sorted(log.events().collect()), names()
+    assert (len(events), len(before)) == (6, 6)
+    reader = log.events()  # has listed the small files
+    assert log.compact() == 6
+    assert before < names() and sorted(reader.collect()) == sorted(log.events().collect()) == events
+    with log.run("d"):
+        pass
+    assert log.compact() == 3  # the gathered file and two new ones
+    assert not before & names() and len(names()) == 4
+    assert len(log.events().collect()) == log.events().count() == 8
+    log.compact()
+    assert log.compact() == 0 and len(names()) == 1 and log.events().count() == 8
