@@ -69,7 +69,9 @@ def audience_lead(players: DataFrame, viewers: DataFrame, mapping: DataFrame, mo
     seen = viewers.select("steam_appid", "day", F.col("avg_viewer_count").cast("double").alias("v"), lag)
     pairs = seen.withColumn("_later", F.date_add("day", F.col("lag_days"))).join(later, ["steam_appid", "_later"])
     varies = (F.min("v") < F.max("v")) & (F.min("p") < F.max("p")) & (F.count(F.lit(1)) >= 3)
-    found = pairs.groupBy("steam_appid", "lag_days").agg(F.count(F.lit(1)).alias("_pairs"), F.when(varies, F.corr("v", "p")).alias("correlation"))
+    # Spark evaluates corr before the condition, and it fails for a side without change
+    correlation = F.try_divide(F.regr_sxy("v", "p"), F.sqrt(F.regr_sxx("v", "p") * F.regr_syy("v", "p")))
+    found = pairs.groupBy("steam_appid", "lag_days").agg(F.count(F.lit(1)).alias("_pairs"), F.when(varies, correlation).alias("correlation"))
     return titles.join(found, ["steam_appid", "lag_days"], "left").join(mapping.select("steam_appid", "unified_name"), "steam_appid").select(
         "steam_appid", "unified_name", "lag_days", F.coalesce("_pairs", F.lit(0).cast("bigint")).alias("pairs"), "correlation"
     )
