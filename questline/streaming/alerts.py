@@ -26,6 +26,7 @@ from questline.sources.lake import append_new, read_or_none
 READING_DDL = "reading_id bigint, regle string, valeur double, mesure_le timestamp"
 OUT_DDL = "regle string, severite string, valeur double, seuil double, declenchee_le timestamp, resolue_le timestamp"
 COLUMNS = ["regle", "severite", "valeur", "seuil", "declenchee_le", "resolue_le"]
+BATCH_BYTES = 128 * 2**20  # some ten million readings
 BEFORE_ALL = -(2**63)  # reading id of an incident carried over from the batch before
 
 
@@ -70,11 +71,15 @@ def fold_batch(spark: SparkSession, readings: DataFrame, carried: DataFrame) ->
     return alerts.evaluate_alerts(spark, evaluations.unionByName(earlier)).select(*COLUMNS)
 
 
-def run_alert_stream(spark: SparkSession, source: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
-    """Run the alert engine over the files of readings at ``source`` until all are read; return the incident table."""
+def run_alert_stream(spark: SparkSession, source: str, out_root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Run the alert engine over the files of readings at ``source`` until all are read; return the incident table.
+
+    A micro-batch takes as many files as fit into ``batch_bytes``: its fixed cost
+    is paid for a volume of readings, however many small files they arrive in.
+    """
     checkpoint_root(spark)
     state = AlertState(spark, out_root)
-    readings = spark.readStream.schema(READING_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    readings = spark.readStream.schema(READING_DDL).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         state.save(batch_id, fold_batch(spark, batch, state.open_after(batch_id - 1)).checkpoint())

@@ -102,6 +102,20 @@ def test_stream_restart_equals_batch(spark, scratch):
     assert sorted(found.collect()) == sorted(batch.select(*cols).collect())
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    """Six files of made-up readings are one micro-batch, or six when only one fits; the incidents are the same."""
+    src = os.path.join(scratch, "readings")
+    rows = [(i, "fraicheur_frequentation", v, _t(600 * i)) for i, v in enumerate([95.0, 10.0, None, 91.0, 99.0, 5.0])]
+    for row in rows:
+        spark.createDataFrame([row], READING_DDL).coalesce(1).write.mode("append").parquet(src)
+    found = {}
+    for batches, limit in ((1, {}), (6, {"batch_bytes": 1})):
+        out = os.path.join(scratch, f"engine-{batches}")
+        found[batches] = [tuple(r)[2:] for r in run_alert_stream(spark, src, out, **limit).orderBy("declenchee_le").collect()]
+        assert len([f for f in os.listdir(os.path.join(out, "_checkpoint", "commits")) if f.isdigit()]) == batches
+    assert found[1] == found[6] and [r[0] for r in found[1]] == [95.0, None]
+
+
 def test_bucketed_scan_equals_across_bucket_sizes(spark):
     # readings every 7 minutes over three days, firing in runs that cross day and hour boundaries
     rows = []
