@@ -65,7 +65,7 @@ def refresh_tails(spark: SparkSession, paths: GoldPaths, days: list) -> None:
     if tails is not None:
         fresh = facts.filter(F.col("day").isin(days))
         facts = tails.join(fresh.select(*gold.POPULARITY_KEY), gold.POPULARITY_KEY, "left_anti").unionByName(fresh)
-    overwrite_table(spark, paths.tails, analytics.last_facts(facts))
+    overwrite_table(spark, paths.tails, analytics.last_facts(facts).select(*gold.POPULARITY_COLUMNS))
 
 
 def promote_arrivals(spark: SparkSession, p: Platform, silver: IngestPaths, paths: GoldPaths) -> DataFrame:
